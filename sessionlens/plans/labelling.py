@@ -17,7 +17,7 @@ from sessionlens.operators import sessions as ss
 from sessionlens.operators import requests as rq
 from sessionlens.plans.preprocessing import read_session_table, write_parquet
 from sessionlens.plans.sql_common import (
-    DISTINCT_LABELLED_CTE, SESSION_FEATURES_CTE, quartiles_cte, votes_sql,
+    DISTINCT_LABELLED_CTE, SESSION_FEATURES_CTE, nan_sql, quartiles_cte, votes_sql,
 )
 from sessionlens.schemas import FEATURES, SESSION_SCHEMA, VOTING_FEATURES
 from sessionlens.sources import tables
@@ -76,7 +76,7 @@ def attach_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ATTACH_BOUNDS_SQL = "with " + DISTINCT_LABELLED_CTE + quartiles_cte(VOTING_FEATURES) + """,
 """ + "rows_ as (" + " union all ".join(
-    f"select session_key, '{f}' as feature, case when isnan(cast({f} as double)) then null "
+    f"select session_key, '{f}' as feature, case when {nan_sql(f'cast({f} as double)')} then null "
     f"else cast({f} as double) end as value from ls" for f in VOTING_FEATURES
 ) + """)
 select session_key, feature, value, lo_whisker, hi_whisker from rows_ join bounds using (feature)
@@ -90,7 +90,7 @@ def flag_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FLAG_OUTLIERS_SQL = "with " + DISTINCT_LABELLED_CTE + quartiles_cte(VOTING_FEATURES) + """,
 """ + "rows_ as (" + " union all ".join(
-    f"select session_key, '{f}' as feature, case when isnan(cast({f} as double)) then null "
+    f"select session_key, '{f}' as feature, case when {nan_sql(f'cast({f} as double)')} then null "
     f"else cast({f} as double) end as value from ls" for f in VOTING_FEATURES
 ) + """)
 select session_key, feature, coalesce(value < lo_whisker or value > hi_whisker, false) as outlier

@@ -38,6 +38,11 @@ sessions as (
   from seq group by source_file, c_ip, session_seq
 )"""
 
+def nan_sql(expr: str) -> str:
+    """True for any NaN bit pattern; DuckDB's isnan misses some stored NaNs, their text does not."""
+    return f"(lower(cast({expr} as varchar)) like '%nan%')"
+
+
 # One row per distinct session_key of labelled_sessions.
 DISTINCT_LABELLED_CTE = """
 ls as (select distinct on (session_key) * from labelled_sessions)"""
@@ -49,7 +54,7 @@ def quartiles_cte(features: list[str], source: str = "ls", key: str = "session_k
         f"select {key}, '{f}' as feature, cast({f} as double) as value from {source}" for f in features
     )
     return f""",
-fv as (select * from ({unions}) where value is not null and not isnan(value)),
+fv as (select * from ({unions}) where value is not null and not {nan_sql("value")}),
 q as (
   select feature, count(*) as n, quantile_cont(value, 0.25) as q1, quantile_cont(value, 0.75) as q3
   from fv group by feature
@@ -60,7 +65,7 @@ bounds as (
     least(f.q1, min(case when v.value >= f.lo_fence then v.value end)) as lo_whisker,
     greatest(f.q3, max(case when v.value <= f.hi_fence then v.value end)) as hi_whisker
   from fences f join fv v using (feature)
-  group by all
+  group by f.feature, f.n, f.q1, f.q3, f.iqr, f.lo_fence, f.hi_fence
 )"""
 
 
@@ -70,7 +75,7 @@ def votes_sql(features: list[str], table: str, lo: str = "lo_whisker", hi: str =
     for f in features:
         v = f"cast({table}.{f} as double)"
         parts.append(
-            f"(case when {v} is not null and not isnan({v}) and "
+            f"(case when {v} is not null and not {nan_sql(v)} and "
             f"({v} < (select {lo} from bounds where feature = '{f}') or "
             f"{v} > (select {hi} from bounds where feature = '{f}')) then 1 else 0 end)"
         )
