@@ -21,6 +21,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0):
+        return tuple(_norm(x) for x in list(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -45,12 +47,15 @@ def _rows(df: pd.DataFrame, cols):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x).__name__) if x is not None else "",
+                  (str(x) if isinstance(x, tuple) else x) if x is not None else 0) for x in row)
 
 
 def same(a, b, tol=1e-9):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
