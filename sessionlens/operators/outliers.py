@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.operators.quantiles import approx_quantiles, exact_quantiles, long_values
+from sessionlens.operators.quantiles import approx_quantiles, exact_quantiles_local, long_values, value_counts
 from sessionlens.schemas import FEATURES, MIN_VOTES, VOTING_FEATURES, WHISKER_K
 
 
@@ -36,75 +36,100 @@ class Bounds:
     hi_whisker: float | None
 
 
-def quartile_table(sessions: DataFrame, features: list[str] = FEATURES, k: float = WHISKER_K,
-                   approx: bool = False, accuracy: int = 1000) -> DataFrame:
-    """One row per feature: n, q1, q3, iqr, lo_fence, hi_fence (nulls and n = 0 when no value)."""
-    spark = sessions.sparkSession
+def fit_quartiles(sessions: DataFrame, features: list[str] = FEATURES, approx: bool = False,
+                  accuracy: int = 1000) -> tuple[dict, DataFrame]:
+    """{feature: (n, q1, q3)} and the frame the whisker ends are read from.
+
+    Exact quartiles rank the persisted (feature, value, count) table; sketch
+    quartiles read the values directly. Features without a usable value get
+    (0, None, None).
+    """
     values = long_values(sessions, features)
     if approx:
-        q = approx_quantiles(values, [0.25, 0.75], accuracy)
+        source = values
+        found = {}
+        for r in approx_quantiles(values, [0.25, 0.75], accuracy).collect():
+            found.setdefault(r["feature"], [r["n"], None, None])[1 if r["p"] == 0.25 else 2] = r["value"]
+        found = {f: tuple(v) for f, v in found.items()}
     else:
-        q = exact_quantiles(values, [0.25, 0.75])
-    wide = q.groupBy("feature").agg(
-        F.first("n").alias("n"),
-        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
-    )
-    names = spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _ord int")
-    iqr = F.col("q3") - F.col("q1")
-    return (
-        F.broadcast(names).join(wide, "feature", "left")
-        .select(
-            "feature", "_ord",
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-            "q1", "q3", iqr.alias("iqr"),
-            (F.col("q1") - F.lit(k) * iqr).alias("lo_fence"),
-            (F.col("q3") + F.lit(k) * iqr).alias("hi_fence"),
-        )
+        source = value_counts(values).persist()
+        found = {f: (n, q[0.25], q[0.75]) for f, (n, q) in exact_quantiles_local(source, [0.25, 0.75]).items()}
+    return {f: found.get(f, (0, None, None)) for f in features}, source
+
+
+def _fences(n, q1, q3, k):
+    if q1 is None:
+        return None, None, None
+    iqr = q3 - q1
+    return iqr, q1 - k * iqr, q3 + k * iqr
+
+
+def quartile_table(sessions: DataFrame, features: list[str] = FEATURES, k: float = WHISKER_K,
+                   approx: bool = False, accuracy: int = 1000) -> DataFrame:
+    """One row per feature, in the given order: n, q1, q3, iqr, lo_fence, hi_fence."""
+    quart, source = fit_quartiles(sessions, features, approx, accuracy)
+    if not approx:
+        source.unpersist()
+    rows = []
+    for i, f in enumerate(features):
+        n, q1, q3 = quart[f]
+        iqr, lo, hi = _fences(n, q1, q3, k)
+        rows.append((f, i, int(n), q1, q3, iqr, lo, hi))
+    return sessions.sparkSession.createDataFrame(
+        rows, "feature string, _ord int, n long, q1 double, q3 double, iqr double, lo_fence double, hi_fence double"
     )
 
 
-def bounds_table(sessions: DataFrame, features: list[str] = VOTING_FEATURES, k: float = WHISKER_K,
-                 approx: bool = False, accuracy: int = 1000) -> DataFrame:
-    """Quartiles, fences and whiskers per feature.
+def fit_bounds(sessions: DataFrame, features: list[str] = VOTING_FEATURES, k: float = WHISKER_K,
+               approx: bool = False, accuracy: int = 1000) -> list[Bounds]:
+    """Quartiles, fences and whiskers of each feature, fitted on ``sessions``.
 
     lo_whisker = min(q1, smallest value >= lo_fence); hi_whisker = max(q3,
-    largest value <= hi_fence). The fence table has one row per feature, so
-    it is broadcast to the scan of the values.
+    largest value <= hi_fence). The whisker ends come from one aggregation
+    with the fences as literals.
     """
-    quart = quartile_table(sessions, features, k, approx, accuracy)
-    values = long_values(sessions, features)
-    ends = (
-        values.join(F.broadcast(quart.select("feature", "lo_fence", "hi_fence")), "feature")
-        .groupBy("feature")
-        .agg(
-            F.min(F.when(F.col("value") >= F.col("lo_fence"), F.col("value"))).alias("_lo_in"),
-            F.max(F.when(F.col("value") <= F.col("hi_fence"), F.col("value"))).alias("_hi_in"),
-        )
-    )
-    return (
-        quart.join(ends, "feature", "left")
-        .withColumn("lo_whisker", F.least("q1", "_lo_in"))
-        .withColumn("hi_whisker", F.greatest("q3", "_hi_in"))
-        .drop("_lo_in", "_hi_in")
-        .orderBy("_ord")
-        .drop("_ord")
-    )
+    quart, source = fit_quartiles(sessions, features, approx, accuracy)
+    fences = {f: _fences(*quart[f], k) for f in features}
+    lo_fence = F.lit(None).cast("double")
+    hi_fence = F.lit(None).cast("double")
+    for f in features:
+        _, lo, hi = fences[f]
+        if lo is not None:
+            lo_fence = F.when(F.col("feature") == f, F.lit(float(lo))).otherwise(lo_fence)
+            hi_fence = F.when(F.col("feature") == f, F.lit(float(hi))).otherwise(hi_fence)
+    ends = {
+        r["feature"]: (r["lo_in"], r["hi_in"])
+        for r in source.groupBy("feature").agg(
+            F.min(F.when(F.col("value") >= lo_fence, F.col("value"))).alias("lo_in"),
+            F.max(F.when(F.col("value") <= hi_fence, F.col("value"))).alias("hi_in"),
+        ).collect()
+    }
+    if not approx:
+        source.unpersist()
+    out = []
+    for f in features:
+        n, q1, q3 = quart[f]
+        _, lo, hi = fences[f]
+        lo_in, hi_in = ends.get(f, (None, None))
+        lo_w = None if q1 is None else min(v for v in (q1, lo_in) if v is not None)
+        hi_w = None if q3 is None else max(v for v in (q3, hi_in) if v is not None)
+        out.append(Bounds(f, int(n), q1, q3, lo, hi, lo_w, hi_w))
+    return out
 
 
-def collect_bounds(bounds: DataFrame) -> list[Bounds]:
-    """The bounds rows on the driver: one per feature, a fixed handful."""
-    rows = bounds.collect()
-    return [
-        Bounds(r["feature"], r["n"], r["q1"], r["q3"], r["lo_fence"], r["hi_fence"],
-               r["lo_whisker"], r["hi_whisker"])
-        for r in rows
+def bounds_table(sessions: DataFrame, features: list[str] = VOTING_FEATURES, k: float = WHISKER_K,
+                 approx: bool = False, accuracy: int = 1000) -> DataFrame:
+    """Fitted bounds as a DataFrame, one row per feature in the given order."""
+    rows = [
+        (b.feature, b.n, b.q1, b.q3, None if b.q1 is None else b.q3 - b.q1, b.lo_fence, b.hi_fence,
+         b.lo_whisker, b.hi_whisker)
+        for b in fit_bounds(sessions, features, k, approx, accuracy)
     ]
-
-
-def fit_bounds(sessions: DataFrame, features: list[str] = VOTING_FEATURES, approx: bool = False) -> list[Bounds]:
-    """Fit whisker bounds on a session table and return them to the driver."""
-    return collect_bounds(bounds_table(sessions, features, approx=approx))
+    return sessions.sparkSession.createDataFrame(
+        rows,
+        "feature string, n long, q1 double, q3 double, iqr double, lo_fence double, hi_fence double, "
+        "lo_whisker double, hi_whisker double",
+    )
 
 
 def _lit(x) -> Column:

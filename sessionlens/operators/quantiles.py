@@ -17,6 +17,8 @@ the zero-based rank ``p * (n - 1)`` of the sorted values.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from pyspark.sql import functions as F
 CUT_POINTS = 127
 CUT_ACCURACY = 10000
 
+# Distinct values per feature up to which one task may rank a feature's
+# (value, count) rows directly; above it, ranking goes through buckets.
+DIRECT_RANK_LIMIT = 2_000_000
+
 
 def long_values(df: DataFrame, features: list[str], key_cols: list[str] | None = None) -> DataFrame:
     """Unpivot features to (feature, value) rows, keeping only non-null, non-NaN values."""
@@ -37,15 +43,74 @@ def long_values(df: DataFrame, features: list[str], key_cols: list[str] | None =
     return stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def exact_quantiles(values: DataFrame, probs: list[float]) -> DataFrame:
-    """Type-7 quantiles per feature from (feature, value) rows.
+def value_counts(values: DataFrame) -> DataFrame:
+    """Rows per (feature, value): the compressed input of every exact quantile."""
+    return values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _rank_positions(n: int, p: float) -> tuple[float, int, int]:
+    k = p * (n - 1)
+    lo = math.floor(k)
+    return k, lo, min(lo + 1, n - 1) if k > lo else lo
+
+
+def exact_quantiles_local(counts: DataFrame, probs: list[float]) -> dict[str, tuple[int, dict[float, float]]]:
+    """Type-7 quantiles per feature as {feature: (n, {p: value})}.
+
+    Uses ``counts`` from ``value_counts``. When every feature has at most
+    ``DIRECT_RANK_LIMIT`` distinct values, each feature's counts are ranked in
+    one window; otherwise the bucketed ``exact_quantiles`` does the ranking.
+    Either way only the handful of rows at the wanted ranks reach the driver.
+    """
+    stats = counts.groupBy("feature").agg(
+        F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("distinct")
+    ).collect()
+    if not stats:
+        return {}
+    if max(r["distinct"] for r in stats) > DIRECT_RANK_LIMIT:
+        out: dict = {}
+        for r in exact_quantiles(counts, probs, counted=True).collect():
+            out.setdefault(r["feature"], (r["n"], {}))[1][r["p"]] = r["value"]
+        return out
+    sizes = {r["feature"]: int(r["n"]) for r in stats}
+    wanted = {}
+    for f, n in sizes.items():
+        for p in probs:
+            _, lo, hi = _rank_positions(n, p)
+            wanted.setdefault(f, set()).update({lo, hi})
+    w = Window.partitionBy("feature").orderBy("value")
+    ranked = counts.withColumn("vstart", F.sum("cnt").over(w) - F.col("cnt"))
+    hit = F.lit(False)
+    for f, ranks in wanted.items():
+        for r in ranks:
+            hit = hit | ((F.col("feature") == f) & (F.col("vstart") <= r) & (F.col("vstart") + F.col("cnt") > r))
+    rows = ranked.where(hit).select("feature", "value", "vstart", "cnt").collect()
+    at = {}
+    for row in rows:
+        for r in wanted[row["feature"]]:
+            if row["vstart"] <= r < row["vstart"] + row["cnt"]:
+                at[(row["feature"], r)] = row["value"]
+    out = {}
+    for f, n in sizes.items():
+        qs = {}
+        for p in probs:
+            k, lo, hi = _rank_positions(n, p)
+            v_lo, v_hi = at[(f, lo)], at[(f, hi)]
+            qs[p] = v_lo + (k - lo) * (v_hi - v_lo)
+        out[f] = (n, qs)
+    return out
+
+
+def exact_quantiles(values: DataFrame, probs: list[float], counted: bool = False) -> DataFrame:
+    """Type-7 quantiles per feature from (feature, value) rows, for any number of distinct values.
 
-    Returns one row per (feature, p) with n and the quantile ``value``.
+    Returns one row per (feature, p) with n and the quantile ``value``. With
+    ``counted``, ``values`` already holds (feature, value, cnt) rows.
     """
     spark = values.sparkSession
-    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = values if counted else value_counts(values)
     grid = [(i + 1) / (CUT_POINTS + 1) for i in range(CUT_POINTS)]
-    cuts = values.groupBy("feature").agg(
+    cuts = counts.groupBy("feature").agg(
         F.percentile_approx("value", grid, CUT_ACCURACY).alias("cuts"),
     )
     bucketed = (

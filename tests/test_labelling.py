@@ -93,3 +93,14 @@ def test_approx_deciles_monotone(spark, sf001):
     assert len(pdf) == 54
     for _, g in pdf.sort_values("p").groupby("feature"):
         assert g["value"].is_monotonic_increasing
+
+
+def test_bucketed_ranking_agrees_with_direct(spark, sf001, monkeypatch):
+    from sessionlens.operators import quantiles
+    from sessionlens.plans.labelling import distinct_sessions
+
+    sessions = distinct_sessions(spark, sf001)
+    direct = ol.fit_bounds(sessions)
+    monkeypatch.setattr(quantiles, "DIRECT_RANK_LIMIT", 0)
+    bucketed = ol.fit_bounds(sessions)
+    assert direct == bucketed
