@@ -228,7 +228,7 @@ def experiment(rows: DataFrame, key_cols: list[str], models: list[str], seed: in
 
 def _report_frame(spark: SparkSession, reports: list[dict], lead: list[tuple[str, str]]) -> DataFrame:
     fields = [name for name, _ in lead] + [c.split()[0] for c in REPORT_SCHEMA.split(", ")]
-    schema = ", ".join(f"{n} {t}" for n, t in lead) + ", " + REPORT_SCHEMA
+    schema = ", ".join([f"{n} {t}" for n, t in lead] + [REPORT_SCHEMA])
     rows = [tuple(r.get(f) for f in fields) for r in reports]
     return spark.createDataFrame(rows, schema)
 
