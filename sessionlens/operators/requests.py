@@ -21,8 +21,13 @@ LINE_BLOCK = 65536
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no); copies of a line are equal, so any one is kept."""
-    return requests.dropDuplicates(LINE_KEY)
+    """One row per (source_file, line_no).
+
+    Rows sharing a file line are copies equal in every column, so removing
+    exact repeats keeps one row per line. That is a hash aggregation on the
+    row itself, with no sort and with map-side combining.
+    """
+    return requests.distinct()
 
 
 def _invalid_reason() -> Column:
@@ -47,27 +52,29 @@ def is_valid_request() -> Column:
 def invalid_requests(requests: DataFrame) -> DataFrame:
     """Distinct request lines that session jobs set aside, with the first failing reason."""
     reason = _invalid_reason()
-    return (
-        requests.where(reason.isNotNull())
-        .select(*LINE_KEY, reason.alias("reason"))
-        .dropDuplicates(LINE_KEY)
-    )
+    return requests.where(reason.isNotNull()).select(*LINE_KEY, reason.alias("reason")).distinct()
 
 
-def valid_requests(requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def valid_requests(requests: DataFrame, columns: list[str] | None = None,
+                   cluster: list[str] | None = None) -> DataFrame:
     """Distinct valid requests with ``sec``, the request's epoch second.
 
     The validity filter runs before the de-duplicating shuffle; copies of a
-    line are equal, so filtering first keeps the same lines and ships fewer rows.
+    line are equal, so filtering first keeps the same lines and ships fewer
+    rows. With ``cluster``, rows are hash-partitioned on those columns first,
+    so the de-duplication and any later grouping on a superset of them reuse
+    that one shuffle.
     """
     keep = columns if columns is not None else ["cs_uri_stem"]
     needed = list(dict.fromkeys(LINE_KEY + keep + ["c_ip", "date", "time", "time_taken"]))
-    return (
+    rows = (
         requests.select(*needed)
         .where(is_valid_request())
-        .dropDuplicates(LINE_KEY)
         .withColumn("sec", request_seconds(F.col("date"), F.col("time")))
     )
+    if cluster:
+        rows = rows.repartition(*[F.col(c) for c in cluster])
+    return rows.distinct()
 
 
 def request_seconds_of_day(requests: DataFrame) -> DataFrame:

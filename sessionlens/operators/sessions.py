@@ -22,15 +22,24 @@ from sessionlens.operators.requests import valid_requests
 from sessionlens.schemas import SESSION_GAP_SECONDS, SESSION_KEYS
 
 
-def per_second(valid: DataFrame, scope: list[str]) -> DataFrame:
-    """One row per (scope, sec): request count, latency sum and the line that carries dwell."""
+def per_second(valid: DataFrame, scope: list[str], tags: list[str] | None = None) -> DataFrame:
+    """One row per (scope, sec): request count, latency sum, the line that carries dwell,
+    and for each column in ``tags`` the set of its distinct non-null values in that second."""
     return valid.groupBy(*scope, "sec").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("time_taken").alias("latency"),
         F.max(F.struct("source_file", "line_no")).alias("carrier"),
+        *[F.collect_set(c).alias(f"_set_{c}") for c in (tags or [])],
     )
 
 
+def sessionized_seconds(requests: DataFrame, scope: list[str], gap: int = SESSION_GAP_SECONDS,
+                        tags: list[str] | None = None) -> DataFrame:
+    """Valid requests, one shuffle on (scope, sec), per-second rows, then the session window."""
+    valid = valid_requests(requests, list(dict.fromkeys(["cs_uri_stem", *scope])), cluster=[*scope, "sec"])
+    return mark_sessions(per_second(valid, scope, tags), scope, gap)
+
+
 def mark_sessions(seconds: DataFrame, scope: list[str], gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Add gap, is_start, session_seq and dwell to per-second rows of each scope.
 
@@ -54,8 +63,9 @@ def mark_sessions(seconds: DataFrame, scope: list[str], gap: int = SESSION_GAP_S
 
 def request_gaps(requests: DataFrame) -> DataFrame:
     """Per (file, client, second): requests in that second and the gap to the client's previous second."""
-    seconds = per_second(valid_requests(requests), ["source_file", "c_ip"])
-    w = Window.partitionBy("source_file", "c_ip").orderBy("sec")
+    scope = ["source_file", "c_ip"]
+    seconds = per_second(valid_requests(requests, ["cs_uri_stem"], cluster=[*scope, "sec"]), scope)
+    w = Window.partitionBy(*scope).orderBy("sec")
     return seconds.select(
         "source_file", "c_ip", "sec", F.col("requests").cast("long").alias("requests"),
         (F.col("sec") - F.lag("sec").over(w)).alias("gap"),
@@ -65,8 +75,7 @@ def request_gaps(requests: DataFrame) -> DataFrame:
 def session_seconds(requests: DataFrame, gap: int = SESSION_GAP_SECONDS,
                     scope: list[str] | None = None) -> DataFrame:
     """Per-second rows of valid requests with their session number and dwell."""
-    scope = scope or ["source_file", "c_ip"]
-    return mark_sessions(per_second(valid_requests(requests), scope), scope, gap)
+    return sessionized_seconds(requests, scope or ["source_file", "c_ip"], gap)
 
 
 def session_starts(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -102,32 +111,53 @@ def sessionize_requests(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) ->
     )
 
 
-def _features_from(seconds: DataFrame, stems: DataFrame, scope: list[str], extra_aggs=None) -> DataFrame:
-    """Six session features from per-second session rows and (scope, sec, stem) rows."""
+def _features_from(seconds: DataFrame, scope: list[str], tags: dict[str, str]) -> DataFrame:
+    """Six session features (plus one distinct count per tag) from sessionized per-second rows.
+
+    Each second's tag sets are exploded into (kind, value) rows; the second's
+    counts ride on its first exploded row. A first aggregation per (session,
+    kind, value) and a second per session give sums, bounds and distinct
+    counts without a join. Both group on a superset of the window's
+    partitioning, so neither shuffles again.
+    """
     keys = scope + ["session_seq"]
-    base = seconds.groupBy(*keys).agg(
-        F.sum("requests").cast("long").alias("clicks"),
-        F.sum("latency").cast("long").alias("total_time_taken"),
+    tagged = [F.transform(F.col(f"_set_{c}"), _tagger(kind)) for c, kind in tags.items()]
+    exploded = seconds.select(
+        *keys, "sec", "requests", "latency", F.posexplode_outer(F.concat(*tagged)).alias("_pos", "_tag")
+    )
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    level1 = exploded.groupBy(*keys, F.col("_tag.k").alias("k"), F.col("_tag.v").alias("v")).agg(
+        F.sum(F.when(first, F.col("requests"))).alias("requests"),
+        F.sum(F.when(first, F.col("latency"))).alias("latency"),
         F.min("sec").alias("first_sec"),
         F.max("sec").alias("last_sec"),
-        *(extra_aggs or []),
     )
-    session_of_second = seconds.select(*scope, "sec", "session_seq")
-    pages = (
-        stems.join(session_of_second, scope + ["sec"])
-        .groupBy(*keys)
-        .agg(F.count_distinct("cs_uri_stem").alias("unique_pages"))
+    out = level1.groupBy(*keys).agg(
+        F.sum("requests").cast("long").alias("clicks"),
+        F.sum("latency").cast("long").alias("total_time_taken"),
+        F.min("first_sec").alias("first_sec"),
+        F.max("last_sec").alias("last_sec"),
+        *[F.count_if((F.col("k") == kind) & F.col("v").isNotNull()).cast("long").alias(name)
+          for name, kind in _tag_names(tags).items()],
     )
     session_time = (F.col("last_sec") - F.col("first_sec")).cast("long")
     return (
-        base.join(pages, keys, "left")
-        .withColumn("session_time", session_time)
+        out.withColumn("session_time", session_time)
         .withColumn("avg_time_taken", F.col("total_time_taken") / F.col("clicks"))
         .withColumn("avg_time_per_page", F.col("session_time") / F.col("clicks"))
-        .withColumn("unique_pages", F.coalesce(F.col("unique_pages"), F.lit(0)).cast("long"))
     )
 
 
+def _tagger(kind: str):
+    """A one-argument function for ``transform`` that tags each value with its kind."""
+    return lambda v: F.struct(F.lit(kind).alias("k"), v.cast("string").alias("v"))
+
+
+def _tag_names(tags: dict[str, str]) -> dict[str, str]:
+    names = {"cs_uri_stem": "unique_pages", "source_file": "files"}
+    return {names[c]: kind for c, kind in tags.items()}
+
+
 def session_features(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session of each (file, client) with its six features.
 
@@ -135,10 +165,8 @@ def session_features(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Dat
     total_time_taken, unique_pages, avg_time_per_page, session_time.
     """
     scope = ["source_file", "c_ip"]
-    valid = valid_requests(requests)
-    seconds = mark_sessions(per_second(valid, scope), scope, gap)
-    stems = valid.select(*scope, "sec", "cs_uri_stem").where(F.col("cs_uri_stem").isNotNull()).distinct()
-    return _features_from(seconds, stems, scope).select(
+    seconds = sessionized_seconds(requests, scope, gap, ["cs_uri_stem"])
+    return _features_from(seconds, scope, {"cs_uri_stem": "p"}).select(
         "source_file", F.col("c_ip").alias("user_ip"), "session_seq", "clicks", "avg_time_taken",
         "total_time_taken", "unique_pages", "avg_time_per_page", "session_time",
     )
@@ -150,17 +178,10 @@ def client_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Data
     A request logged in a daily and a weekly file counts twice, as two file lines.
     """
     scope = ["c_ip"]
-    valid = valid_requests(requests)
-    seconds = mark_sessions(per_second(valid, scope), scope, gap)
-    stems = valid.select("c_ip", "sec", "cs_uri_stem").where(F.col("cs_uri_stem").isNotNull()).distinct()
-    files = (
-        valid.select("c_ip", "sec", "source_file").distinct()
-        .join(seconds.select("c_ip", "sec", "session_seq"), ["c_ip", "sec"])
-        .groupBy("c_ip", "session_seq").agg(F.count_distinct("source_file").alias("files"))
-    )
-    feats = _features_from(seconds, stems, scope).join(files, ["c_ip", "session_seq"])
+    seconds = sessionized_seconds(requests, scope, gap, ["cs_uri_stem", "source_file"])
+    feats = _features_from(seconds, scope, {"cs_uri_stem": "p", "source_file": "f"})
     return feats.select(
-        F.col("c_ip").alias("user_ip"), "session_seq", "first_sec", F.col("files").cast("long").alias("files"),
+        F.col("c_ip").alias("user_ip"), "session_seq", "first_sec", "files",
         "clicks", "avg_time_taken", "total_time_taken", "unique_pages", "avg_time_per_page", "session_time",
     )
 
