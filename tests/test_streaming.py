@@ -32,6 +32,13 @@ def test_stream_equals_batch(spark, sf0001, job, sql, key):
     assert compare(job(spark, sf0001), duck(sf0001), sql, key) > 0
 
 
+def test_hourly_load_keeps_null_server(spark, odd):
+    """Requests without a server address still form their own hourly rows."""
+    result = sj.hourly_request_load(spark, odd)
+    assert result.where(F.col("s_ip").isNull()).count() > 0
+    assert compare(result, duck(odd), pp.HOURLY_REQUEST_LOAD_SQL, ["s_ip", "hour"]) > 0
+
+
 def _arrival_files(spark, sf_dir, table, order_col, parts):
     """Split a table into files that arrive in ``order_col`` order, one folder per run."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
