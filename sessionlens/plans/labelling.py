@@ -15,7 +15,7 @@ from sessionlens.operators import outliers as ol
 from sessionlens.operators import quantiles as qt
 from sessionlens.operators import sessions as ss
 from sessionlens.operators import requests as rq
-from sessionlens.plans.preprocessing import read_session_table, write_parquet
+from sessionlens.plans.preprocessing import CLIENT_SESSIONS_SQL, client_sessions, read_session_table, write_parquet
 from sessionlens.plans.sql_common import (
     DISTINCT_LABELLED_CTE, SESSION_FEATURES_CTE, nan_sql, quartiles_cte, votes_sql,
 )
@@ -193,3 +193,25 @@ LABEL_NEW_SESSIONS_SQL = ("with " + DISTINCT_LABELLED_CTE + quartiles_cte(VOTING
                           + SESSION_FEATURES_CTE.strip()
                           + ",\nv as (select *, " + votes_sql(VOTING_FEATURES, "sessions") + " as votes from sessions)"
                           + "\nselect *, (votes >= 4)::int as anomaly from v")
+
+
+def client_session_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot labels for sessions scoped by client alone, spanning files and days.
+
+    The client sessions are written once, bounds are fitted over them (not over
+    the per-file table), and each session is labelled against those bounds.
+    A visitor whose file-scoped sessions look normal can still form one long
+    cross-file session that the rule flags.
+    """
+    root = storage.new_output_dir(spark, "client_session_labels")
+    write_parquet(client_sessions(spark, tables_dir), f"{root}/sessions")
+    sessions = spark.read.parquet(f"{root}/sessions")
+    bounds = ol.fit_bounds(sessions)
+    write_parquet(ol.bounds_frame(bounds, spark), f"{root}/bounds")
+    write_parquet(ol.label_sessions(sessions, bounds), f"{root}/labelled")
+    return spark.read.parquet(f"{root}/labelled")
+
+
+CLIENT_SESSION_LABELS_SQL = ("with cs as (" + CLIENT_SESSIONS_SQL + ")" + quartiles_cte(VOTING_FEATURES, "cs", "user_ip")
+                             + ",\nv as (select *, " + votes_sql(VOTING_FEATURES, "cs") + " as votes from cs)"
+                             + "\nselect *, (votes >= 4)::int as anomaly from v")

@@ -18,6 +18,7 @@ CASES = [
     (lb.stored_label_agreement, lb.STORED_LABEL_AGREEMENT_SQL, ["stored", "recomputed"]),
     (lb.logs_to_labelled_sessions, lb.LOGS_TO_LABELLED_SESSIONS_SQL, ["source_file", "user_ip", "session_seq"]),
     (lb.label_new_sessions, lb.LABEL_NEW_SESSIONS_SQL, ["source_file", "user_ip", "session_seq"]),
+    (lb.client_session_labels, lb.CLIENT_SESSION_LABELS_SQL, ["user_ip", "session_seq"]),
 ]
 
 
