@@ -24,6 +24,23 @@ def single_file_source(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk unless the cluster names a state store.
+
+    The de-duplication and distinct-client states grow with distinct rows, so
+    they should not live on the JVM heap. A provider given in the cluster's
+    Spark configuration is left alone; a query resumed from a checkpoint keeps
+    the provider it started with.
+    """
+    if spark.sparkContext.getConf().contains(STATE_STORE_KEY):
+        return
+    spark.conf.set(STATE_STORE_KEY, DISK_STATE_STORE)
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A parquet file stream over ``path`` (a folder of arriving files or a glob)."""
     reader = spark.readStream.schema(schema)
