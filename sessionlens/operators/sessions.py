@@ -5,11 +5,15 @@ consecutive request seconds are at most ``gap`` seconds apart (1500 by
 default; a gap of exactly 1500 s stays inside, 1501 s starts a new session).
 
 Requests are first combined per (file, client, second). Every feature of a
-session is a sum, minimum or maximum over its seconds, except the distinct
-pages, which are joined back per second. So the window that finds session
+session is a sum, minimum or maximum over its seconds; the distinct pages ride
+along as each second's set of pages. So the window that finds session
 boundaries sees at most one row per second of a file's time span, however many
 requests a crawler sends: a client making a third of all rows still feeds the
 window no more rows than the file has seconds.
+
+Sessions scoped by client alone have no file to bound their span, so their
+window runs per (client, time block) instead, and a small per-block edge table
+carries the gaps and session counts across block boundaries.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from sessionlens.operators.ranking import positions
 from sessionlens.operators.requests import valid_requests
 from sessionlens.schemas import SESSION_GAP_SECONDS, SESSION_KEYS
+from sessionlens.storage import cut_lineage
 
 
 def per_second(valid: DataFrame, scope: list[str], tags: list[str] | None = None) -> DataFrame:
@@ -33,11 +38,22 @@ def per_second(valid: DataFrame, scope: list[str], tags: list[str] | None = None
     )
 
 
+# Time block of the client-scoped session window: one day of seconds.
+CLIENT_BLOCK_SECONDS = 86400
+
+
 def sessionized_seconds(requests: DataFrame, scope: list[str], gap: int = SESSION_GAP_SECONDS,
-                        tags: list[str] | None = None) -> DataFrame:
-    """Valid requests, one shuffle on (scope, sec), per-second rows, then the session window."""
+                        tags: list[str] | None = None, block: int | None = None) -> DataFrame:
+    """Valid requests, one shuffle on (scope, sec), per-second rows, then the session window.
+
+    With ``block``, the window runs per (scope, block of seconds); see
+    ``mark_sessions_in_blocks``.
+    """
     valid = valid_requests(requests, list(dict.fromkeys(["cs_uri_stem", *scope])), cluster=[*scope, "sec"])
-    return mark_sessions(per_second(valid, scope, tags), scope, gap)
+    seconds = per_second(valid, scope, tags)
+    if block:
+        return mark_sessions_in_blocks(seconds, scope, gap, block)
+    return mark_sessions(seconds, scope, gap)
 
 
 def mark_sessions(seconds: DataFrame, scope: list[str], gap: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -61,6 +77,53 @@ def mark_sessions(seconds: DataFrame, scope: list[str], gap: int = SESSION_GAP_S
     )
 
 
+def mark_sessions_in_blocks(seconds: DataFrame, scope: list[str], gap: int = SESSION_GAP_SECONDS,
+                            block: int = CLIENT_BLOCK_SECONDS) -> DataFrame:
+    """As ``mark_sessions``, with the window split into blocks of ``block`` seconds.
+
+    One scope's seconds over a long span then spread over many tasks. The
+    window runs per (scope, block) and gives each second its gaps to the
+    neighbouring seconds of the block and the sessions started in the block so
+    far; that result is written once as a reliable checkpoint. One edge row
+    per (scope, block), partially aggregated before it is shuffled, holds the
+    block's first and last second and its inner session starts; a window over
+    the edge rows (one per block, so short) gives each block its neighbours'
+    edge seconds and the sessions opened in earlier blocks. A join on (scope,
+    block) then fills in the block's ends. Scope columns must not be null.
+    """
+    w = Window.partitionBy(*scope, "_blk").orderBy("sec")
+    local_gap = F.col("sec") - F.lag("sec").over(w)
+    inner = F.coalesce((F.col("_lgap") > gap).cast("int"), F.lit(0))
+    local = (
+        seconds.withColumn("_blk", F.floor(F.col("sec") / F.lit(block)).cast("long"))
+        .withColumn("_lgap", local_gap)
+        .withColumn("_lnext", F.lead("sec").over(w) - F.col("sec"))
+        .withColumn("_inner", F.sum(inner).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    )
+    local = cut_lineage(local)
+    we = Window.partitionBy(*scope).orderBy("_blk")
+    edges = (
+        local.groupBy(*scope, "_blk")
+        .agg(F.min("sec").alias("_first"), F.max("sec").alias("_last"), F.max("_inner").alias("_inner_n"))
+        .withColumn("_prev_last", F.lag("_last").over(we))
+        .withColumn("_next_first", F.lead("_first").over(we))
+        .withColumn("_opens", F.when(F.col("_first") - F.col("_prev_last") <= gap, 0).otherwise(1))
+        .withColumn("_before", F.coalesce(
+            F.sum(F.col("_opens") + F.col("_inner_n")).over(we.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)))
+        .select(*scope, "_blk", "_prev_last", "_next_first", "_opens", "_before")
+    )
+    next_gap = F.coalesce(F.col("_lnext"), F.col("_next_first") - F.col("sec"))
+    return (
+        local.join(edges, [*scope, "_blk"])
+        .withColumn("gap", F.coalesce(F.col("_lgap"), F.col("sec") - F.col("_prev_last")))
+        .withColumn("is_start", F.when(F.col("gap") <= gap, 0).otherwise(1))
+        .withColumn("session_seq", (F.col("_before") + F.col("_opens") + F.col("_inner")).cast("long"))
+        .withColumn("dwell", F.when(next_gap <= gap, next_gap).otherwise(F.lit(0)).cast("long"))
+        .drop("_blk", "_lgap", "_lnext", "_inner", "_prev_last", "_next_first", "_opens", "_before")
+    )
+
+
 def request_gaps(requests: DataFrame) -> DataFrame:
     """Per (file, client, second): requests in that second and the gap to the client's previous second."""
     scope = ["source_file", "c_ip"]
@@ -172,13 +235,16 @@ def session_features(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Dat
     )
 
 
-def client_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+def client_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS,
+                    block: int = CLIENT_BLOCK_SECONDS) -> DataFrame:
     """Sessions per client over all files and days together, with the six features.
 
     A request logged in a daily and a weekly file counts twice, as two file lines.
+    The session window runs per (client, ``block`` seconds), so a client active
+    over a long span does not put all of its seconds into one task.
     """
     scope = ["c_ip"]
-    seconds = sessionized_seconds(requests, scope, gap, ["cs_uri_stem", "source_file"])
+    seconds = sessionized_seconds(requests, scope, gap, ["cs_uri_stem", "source_file"], block)
     feats = _features_from(seconds, scope, {"cs_uri_stem": "p", "source_file": "f"})
     return feats.select(
         F.col("c_ip").alias("user_ip"), "session_seq", "first_sec", "files",

@@ -63,3 +63,38 @@ def test_approx_daily_clients_within_five_percent(spark, sf001):
     assert len(m) == len(want) == len(got)
     assert (m.requests_g == m.requests_w).all()
     assert ((m.clients_g - m.clients_w).abs() <= 0.05 * m.clients_w).all()
+
+
+def _by_key(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("block", [1, 7, 1500, 1501, 100000])
+def test_blocked_session_window_equals_one_window(spark, block):
+    """Session numbers, gaps and dwell do not depend on where the time blocks fall."""
+    from sessionlens.operators import sessions as ss
+
+    # Seconds of three made-up clients: a gap of exactly 1500 and one of 1501,
+    # a gap spanning many empty blocks, a lone second, and a block boundary
+    # between every pair of seconds for the smallest block size.
+    seconds = {
+        "a": [0, 1, 2, 1502, 3003, 3004, 9000, 9001, 200000],
+        "b": [5],
+        "c": [1499, 1500, 2999, 4500, 6001, 6002, 6003, 7503],
+    }
+    rows = [(ip, sec, 1, 10) for ip, secs in seconds.items() for sec in secs]
+    df = spark.createDataFrame(rows, "c_ip string, sec long, requests long, latency long")
+    cols = ["c_ip", "sec", "gap", "is_start", "session_seq", "dwell"]
+    want = ss.mark_sessions(df, ["c_ip"]).select(*cols)
+    got = ss.mark_sessions_in_blocks(df, ["c_ip"], block=block).select(*cols)
+    assert _by_key(got) == _by_key(want)
+
+
+@pytest.mark.parametrize("block", [60, 3600])
+def test_client_sessions_any_block(spark, sf001, block):
+    from sessionlens.operators import sessions as ss
+    from sessionlens.sources import tables
+
+    requests = tables.requests(spark, sf001)
+    assert compare(ss.client_sessions(requests, block=block), duck(sf001), pp.CLIENT_SESSIONS_SQL,
+                   ["user_ip", "session_seq"]) > 0
