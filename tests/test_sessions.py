@@ -98,3 +98,30 @@ def test_client_sessions_any_block(spark, sf001, block):
     requests = tables.requests(spark, sf001)
     assert compare(ss.client_sessions(requests, block=block), duck(sf001), pp.CLIENT_SESSIONS_SQL,
                    ["user_ip", "session_seq"]) > 0
+
+
+def test_hot_client_matches_sql(spark, sf001):
+    """One client sending a third of all requests, several per second, over many days."""
+    import os
+    import tempfile
+
+    import duckdb
+    from pyspark.sql import functions as F
+
+    from sessionlens.sources import tables
+
+    # Made up for the test: every third line of each file is re-assigned to one client.
+    requests = tables.requests(spark, sf001)
+    hot = requests.withColumn(
+        "c_ip", F.when(F.col("line_no") % 3 == 0, F.lit("10.255.255.1")).otherwise(F.col("c_ip"))
+    )
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    hot.write.parquet(os.path.join(folder, "requests.parquet"))
+    con = duckdb.connect()
+    con.sql("set TimeZone = 'UTC'")
+    con.sql(f"create view requests as select * from read_parquet('{folder}/requests.parquet/*.parquet')")
+    share = con.sql("select avg((c_ip = '10.255.255.1')::int) from requests").fetchall()[0][0]
+    assert share > 0.3
+    assert compare(pp.logs_to_sessions(spark, folder), con, pp.LOGS_TO_SESSIONS_SQL,
+                   ["source_file", "user_ip", "session_seq"]) > 0
+    assert compare(pp.client_sessions(spark, folder), con, pp.CLIENT_SESSIONS_SQL, ["user_ip", "session_seq"]) > 0
