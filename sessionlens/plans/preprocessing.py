@@ -14,7 +14,7 @@ from sessionlens import storage
 from sessionlens.operators import requests as rq
 from sessionlens.operators import sessions as ss
 from sessionlens.plans.sql_common import SESSION_FEATURES_CTE, SESSIONIZED_CTE, VALID_REQUESTS_CTE
-from sessionlens.schemas import SESSION_SCHEMA
+from sessionlens.schemas import SESSION_GAP_SECONDS, SESSION_SCHEMA
 from sessionlens.sources import tables
 
 
@@ -264,3 +264,40 @@ select s_ip, hour, count(*) as requests, count(distinct c_ip) as clients,
   max(time_taken) as latency_max
 from h group by s_ip, hour
 """
+
+
+def session_closure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session, whether a request that is still allowed to arrive could join it.
+
+    The watermark of a file is its newest request second minus the largest
+    lateness seen in it so far (how far behind the file's running maximum a
+    line was written; 0 when lines came in order). A later line lies at or
+    after the watermark, so a session is closed once its last second plus the
+    session gap lies before it. Per-file figures are one row per file.
+    """
+    req = _requests(spark, tables_dir)
+    sessions = ss.session_seconds(req).groupBy("source_file", "c_ip", "session_seq").agg(
+        F.max("sec").alias("last_sec")
+    )
+    newest = rq.valid_requests(req, []).groupBy("source_file").agg(F.max("sec").alias("newest_sec"))
+    lateness = rq.late_requests(req).groupBy("source_file").agg(F.max("lateness_s").alias("max_lateness_s"))
+    watermarks = newest.join(lateness, "source_file", "left").select(
+        "source_file", (F.col("newest_sec") - F.coalesce(F.col("max_lateness_s"), F.lit(0))).alias("watermark_sec")
+    )
+    return sessions.join(watermarks, "source_file").select(
+        "source_file", F.col("c_ip").alias("user_ip"), "session_seq", "last_sec", "watermark_sec",
+        (F.col("last_sec") + F.lit(SESSION_GAP_SECONDS) < F.col("watermark_sec")).alias("closed"),
+    )
+
+
+SESSION_CLOSURE_REPORT_SQL = "with " + SESSIONIZED_CTE + """,
+late as (""" + LATE_REQUESTS_SQL + """),
+wm as (
+  select v.source_file, max(v.sec) - coalesce(max(l.max_lateness_s), 0) as watermark_sec
+  from valid v left join (select source_file, max(lateness_s) as max_lateness_s from late group by source_file) l
+    using (source_file)
+  group by v.source_file
+),
+s as (select source_file, c_ip as user_ip, session_seq, max(sec) as last_sec from seq group by all)
+select s.*, watermark_sec, last_sec + 1500 < watermark_sec as closed from s join wm using (source_file)
+"""

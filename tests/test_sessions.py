@@ -21,6 +21,7 @@ CASES = [
     (pp.client_sessions, pp.CLIENT_SESSIONS_SQL, ["user_ip", "session_seq"]),
     (pp.order_requests, pp.ORDER_REQUESTS_SQL, ["source_file", "line_no"]),
     (pp.late_requests, pp.LATE_REQUESTS_SQL, ["source_file", "line_no"]),
+    (pp.session_closure_report, pp.SESSION_CLOSURE_REPORT_SQL, ["source_file", "user_ip", "session_seq"]),
     (pp.hot_client_share, pp.HOT_CLIENT_SHARE_SQL, ["source_file"]),
     (pp.hourly_request_load_batch, pp.HOURLY_REQUEST_LOAD_SQL, ["s_ip", "hour"]),
 ]
@@ -125,3 +126,29 @@ def test_hot_client_matches_sql(spark, sf001):
     assert compare(pp.logs_to_sessions(spark, folder), con, pp.LOGS_TO_SESSIONS_SQL,
                    ["source_file", "user_ip", "session_seq"]) > 0
     assert compare(pp.client_sessions(spark, folder), con, pp.CLIENT_SESSIONS_SQL, ["user_ip", "session_seq"]) > 0
+
+
+def test_closure_watermark_by_hand(spark):
+    """Newest second 10000 and a line written 600 s late put the watermark at 9400."""
+    import datetime
+    import os
+    import tempfile
+
+    from sessionlens.sources import tables
+
+    schema = tables.requests(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).schema
+    base = {f.name: None for f in schema.fields}
+
+    def row(line_no, ip, clock):
+        return {**base, "source_file": "logs/a.log", "line_no": line_no, "c_ip": ip,
+                "date": datetime.date(1970, 1, 1), "time": clock, "time_taken": 5,
+                "cs_uri_stem": "/", "shipped_at": datetime.datetime(1970, 1, 2)}
+
+    # Made-up lines: client x ends at 7899 (7899 + 1500 < 9400, closed), client y
+    # ends at 7900 (7900 + 1500 = 9400, still open), line 4 is 600 s late.
+    rows = [row(1, "x", "2:11:39"), row(2, "y", "2:11:40"), row(3, "z", "2:46:40"), row(4, "z", "2:36:40")]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema).write.parquet(
+        os.path.join(folder, "requests.parquet"))
+    got = {r["user_ip"]: (r["watermark_sec"], r["closed"]) for r in pp.session_closure_report(spark, folder).collect()}
+    assert got == {"x": (9400, True), "y": (9400, False), "z": (9400, False)}
