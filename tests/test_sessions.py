@@ -3,6 +3,7 @@
 import pytest
 
 from sessionlens.plans import preprocessing as pp
+from sessionlens.plans.sql_common import VALID_REQUESTS_CTE
 from tests.oracle import compare, duck
 
 CASES = [
@@ -55,7 +56,7 @@ def test_sessionize_requests_laws(spark, sf001):
 def test_approx_daily_clients_within_five_percent(spark, sf001):
     got = pp.approx_daily_clients(spark, sf001).toPandas()
     want = duck(sf001).sql(
-        "with " + __import__("sessionlens.plans.sql_common", fromlist=["x"]).VALID_REQUESTS_CTE
+        "with " + VALID_REQUESTS_CTE
         + " select date, s_ip, count(*) as requests, count(distinct c_ip) as clients from valid group by all"
     ).df()
     got["date"] = got["date"].astype(str)
