@@ -52,3 +52,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame with a reliable checkpoint, so lost executors do not recompute its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """The rows, written as a table and read again: Spark then knows their size and picks joins by it."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
