@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ from pyspark.sql import functions as F
 
 #: Characters of text whose words are looked up together, and the words remembered between them.
 BLOCK_CHARS = 1 << 21
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: White space as Unicode defines it, for patterns written as \s.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+NOT_SPACE = regex.compile(f"[^{WHITE_SPACE}]+")
+SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 NEVER = 1 << 60
 
 
@@ -128,27 +131,32 @@ class Vocabulary:
                 return
         raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
 
-    def split(self, text: str) -> list[str]:
-        """Words and added tokens of a text, in order."""
-        out: list[str] = []
-        for i, part in enumerate(self.at_added.split(text)):
-            if i % 2:
-                out.append(part)
-            elif part:
-                # A capital sigma has one lower-case form here, wherever it stands.
-                out += self.words.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
-        return out
+    def split(self, chunk: str) -> list[str]:
+        """Words of a piece of text without added tokens."""
+        # A capital sigma has one lower-case form here, wherever it stands.
+        return self.words.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
+
+    def chunks(self, text: str) -> list[str]:
+        """Pieces between white space, and added tokens, in order: no word spans two of them."""
+        # str.split also cuts at four control characters that are no white space here.
+        cut = NOT_SPACE.findall if SEPARATORS.search(text) else str.split
+        if not self.at_added.search(text):
+            return cut(text)
+        return [c for i, part in enumerate(self.at_added.split(text)) for c in ([part] if i % 2 else cut(part))]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text as 32-bit integers."""
-        split = [self.split(t) for t in texts]
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         known = self._known
         known.update(self.added)
-        known.update(self.encode_words({w for words in split for w in words if w not in known}))
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+        chunked = [self.chunks(t) for t in texts]
+        new = {c: self.split(c) for c in set(chain.from_iterable(chunked)).difference(known)}
+        ids = dict(self.encode_words({w for words in new.values() for w in words}))
+        for chunk, words in new.items():
+            known[chunk] = b"".join(map(ids.__getitem__, words))
+        for chunks in chunked:
+            yield b"".join(map(known.__getitem__, chunks))
 
 
 def _load(definition: str) -> Vocabulary:
