@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.llm.columns import let
 from sessionlens.storage import cut_lineage, write_and_read
 
 MAGIC = "WARC/1."
@@ -36,14 +37,12 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 
 def base32_sha1(data: Column) -> Column:
     """SHA-1 in upper-case base32, five hexadecimal digits at a time."""
-    digits = F.sha1(data)
+    def four(five: Column) -> Column:
+        return let(F.conv(five, 16, 10).cast("int"), lambda number: F.concat(*(
+            F.substring(F.lit(BASE32), F.shiftright(number, shift).bitwiseAND(31) + 1, F.lit(1))
+            for shift in (15, 10, 5, 0))))
 
-    def four(i: Column) -> Column:
-        number = F.conv(F.substring(digits, i * 5 + 1, F.lit(5)), 16, 10).cast("int")
-        return F.concat(*(F.substring(F.lit(BASE32), F.shiftright(number, shift).bitwiseAND(31) + 1, F.lit(1))
-                          for shift in (15, 10, 5, 0)))
-
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), four), "")
+    return F.array_join(F.transform(F.regexp_extract_all(F.sha1(data), F.lit("[0-9a-f]{5}"), F.lit(0)), four), "")
 
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html",
@@ -110,14 +109,12 @@ def field(head: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(head, rf"(?i)\r\n{name}: *([^\r\n]*)", 1), F.lit(""))
 
 
-def _payload(record: Column) -> Column:
+def _payload(record: Column, head: Column) -> Column:
     """Payload of a whole record: its block, without the HTTP header if it has one."""
-    head = F.substring_index(record.cast("string"), GAP, 1)
-    start = F.octet_length(head) + len(GAP) + 1
-    block = F.substring(record.cast("binary"), start, field(head, "Content-Length").cast("int"))
     http = F.coalesce(field(head, "Content-Type").startswith("application/http"), F.lit(False))
-    skip = F.octet_length(F.substring_index(block.cast("string"), GAP, 1)) + len(GAP) + 1
-    return F.when(http, F.substring(block, skip, F.octet_length(block))).otherwise(block)
+    block = F.substring(record.cast("binary"), F.octet_length(head) + len(GAP) + 1, field(head, "Content-Length").cast("int"))
+    return let(block, lambda b: F.when(http, F.substring(
+        b, F.octet_length(F.substring_index(b.cast("string"), GAP, 1)) + len(GAP) + 1, F.octet_length(b))).otherwise(b))
 
 
 def read_records(spark: SparkSession, path: str,
@@ -125,15 +122,15 @@ def read_records(spark: SparkSession, path: str,
     """(head, payload) of every record; ``derive`` may reduce payloads, say to a digest, before they are stored."""
     scan = spark.read.option("lineSep", MAGIC).text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
-    head = F.substring_index("value", GAP, 1)
-    length = F.when(F.octet_length(head) < F.octet_length("value"), field(head, "Content-Length").try_cast("bigint"))
+    head = F.col("head")
+    length = F.when(F.octet_length(head) < F.col("size"), field(head, "Content-Length").try_cast("bigint"))
     pieces = cut_lineage(
         scan.select("value", "file", "block", F.monotonically_increasing_id().alias("piece"),
-                    F.octet_length("value").cast("bigint").alias("size"),
-                    (F.octet_length(head) + length + 2 * len(GAP)).alias("needed"))
+                    F.octet_length("value").cast("bigint").alias("size"), F.substring_index("value", GAP, 1).alias("head"))
+        .withColumn("needed", F.octet_length(head) + length + 2 * len(GAP))
         .select("file", "block", "piece", "size", "needed", F.xxhash64("value").alias("hash"),
                 F.when(F.col("needed").isNotNull(), head).alias("head"),
-                F.when(F.col("needed") == F.col("size"), derive(_payload(F.col("value")))).alias("payload")))
+                F.when(F.col("needed") == F.col("size"), let(_payload(F.col("value"), F.col("head")), derive)).alias("payload")))
     kept = (pieces.select("file", "block", "piece", "size", "needed").groupBy("file")
             .applyInPandas(_follow, "record bigint, piece bigint, part bigint, parts bigint"))
     found = cut_lineage(pieces.join(kept, "piece"))
@@ -149,4 +146,4 @@ def read_records(spark: SparkSession, path: str,
         F.max(F.when(F.col("part") == 0, F.col("head"))).alias("head"),
         F.array_sort(F.collect_list(F.struct("part", "value"))).alias("parts"))
     record = F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC)
-    return whole.union(joined.select("head", derive(_payload(record)).alias("payload")))
+    return whole.union(joined.select("head", let(_payload(record, F.col("head")), derive).alias("payload")))

@@ -26,9 +26,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Characters of text whose words are looked up together, and the words remembered between them.
+#: Characters of text whose words are looked up together, the words remembered between them, and texts decoded together.
 BLOCK_CHARS = 1 << 21
 REMEMBERED_WORDS = 300_000
+DECODED_ROWS = 500
 #: White space as Unicode defines it, for patterns written as \s.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 NOT_SPACE = regex.compile(f"[^{WHITE_SPACE}]+")
@@ -43,6 +44,25 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def sizes_by_end(tokens: dict[bytes, int]) -> dict[bytes, list[int]]:
+    """Lengths of the tokens that end in two given bytes, longest first."""
+    sizes: dict[bytes, set[int]] = {}
+    for token in tokens:
+        if len(token) > 1:
+            sizes.setdefault(token[-2:], set()).add(len(token))
+    return {end: sorted(s, reverse=True) for end, s in sizes.items()}
+
+
+def token_texts(definition: str) -> np.ndarray:
+    """Text of every token id of a tokenizer file."""
+    spec = json.loads(definition)
+    tokens = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    texts = np.full(max(tokens.values()) + 1, "", dtype=object)
+    for token, i in tokens.items():
+        texts[i] = token
+    return texts
+
+
 class Vocabulary:
     """Tokens, merges and patterns of one tokenizer file."""
 
@@ -57,7 +77,7 @@ class Vocabulary:
             body = token.removesuffix(suffix) if ends else token
             if all(c in symbols for c in body):
                 (self.final if ends else self.inner)[bytes(symbols[c] for c in body)] = i
-        self.longest = max(map(len, [*self.inner, *self.final]))
+        self.inner_sizes, self.final_sizes = map(sizes_by_end, (self.inner, self.final))
         self.rank: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int]] = {}
         self.made: dict[int, int] = dict.fromkeys(ids.values(), -1)
@@ -69,9 +89,6 @@ class Vocabulary:
         self.at_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", WHITE_SPACE))
-        self.texts = np.full(max([*ids.values(), *added.values()]) + 1, "", dtype=object)
-        for token, i in [*ids.items(), *added.items()]:
-            self.texts[i] = token
         self._apart: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
 
@@ -79,7 +96,7 @@ class Vocabulary:
         """Whether two tokens side by side are what encoding their joined text gives."""
         known = self._apart.get((left, right))
         if known is None:
-            if len(self._apart) > REMEMBERED_WORDS:
+            if 2 * len(self._apart) > REMEMBERED_WORDS:
                 self._apart.clear()
             known = self._apart[left, right] = self._compare(left, right)
         return known
@@ -110,9 +127,9 @@ class Vocabulary:
                 shared += 1
             del tokens[shared + 1:], starts[shared + 1:]
             for end in range(shared + 1, len(data)):
-                self._extend(self.inner, data, end, tokens, starts)
+                self._extend(self.inner, self.inner_sizes, data, end, tokens, starts)
             path = data[:-1]
-            self._extend(self.final, data, len(data), tokens, starts)
+            self._extend(self.final, self.final_sizes, data, len(data), tokens, starts)
             ids, end = [], len(data)
             while end:
                 ids.append(tokens[end])
@@ -121,14 +138,17 @@ class Vocabulary:
             starts.pop()
             yield word, np.array(ids[::-1], np.int32).tobytes()
 
-    def _extend(self, vocabulary: dict[bytes, int], data: bytes, end: int, tokens: list[int], starts: list[int]) -> None:
+    def _extend(self, vocabulary: dict[bytes, int], sizes: dict[bytes, list[int]], data: bytes, end: int,
+                tokens: list[int], starts: list[int]) -> None:
         """Append the last token of ``data[:end]``."""
-        for start in range(max(0, end - self.longest), end):
-            token = vocabulary.get(data[start:end])
-            if token is not None and (not start or self.stays_apart(tokens[start], token)):
-                tokens.append(token)
-                starts.append(start)
-                return
+        for size in (*sizes.get(data[max(0, end - 2):end], ()), 1):
+            start = end - size
+            if start >= 0:
+                token = vocabulary.get(data[start:end])
+                if token is not None and (not start or self.stays_apart(tokens[start], token)):
+                    tokens.append(token)
+                    starts.append(start)
+                    return
         raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
 
     def split(self, chunk: str) -> list[str]:
@@ -202,9 +222,12 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        texts = _load(definition).texts
+        texts = token_texts(definition)
         for sequences in batches:
-            yield pa.array([None if s.as_py() is None else " ".join(texts[s.values.to_numpy()]) for s in sequences],
-                           pa.string())
+            # In parts, so that the joined texts are not all held twice.
+            parts = [pa.array([None if not s.is_valid else " ".join(texts[s.values.to_numpy()])
+                               for s in sequences[k:k + DECODED_ROWS]], pa.string())
+                     for k in range(0, len(sequences), DECODED_ROWS)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return run(ids)

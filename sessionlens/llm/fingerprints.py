@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,9 +58,9 @@ def digest(text: str | None) -> str:
 def fingerprint(text: Column) -> Column:
     """Fingerprint column of a text column."""
 
-    @F.pandas_udf("string")
-    def run(texts: pd.Series) -> pd.Series:
-        return texts.map(digest)
+    @F.arrow_udf("string")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([digest(t.as_py()) for t in texts], pa.string())
 
     return run(text)
 

@@ -14,12 +14,13 @@ without such values stays as it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sessionlens.llm.columns import let
+
 ROUNDS = 6
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MONTH, DAY = r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
@@ -39,11 +40,6 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 DATE_SIDES, FIRST_DATE = (270, 271), "1900-01-01"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Name a value, so that ``body`` may use it more than once and it is computed once."""
-    return F.transform(F.array(value), lambda x: body(x))[0]
-
-
 def _number(key: str, tweak: str, round_: int, seen: Column) -> Column:
     """A number below 2^52 that depends on the key, the round and the other half."""
     text = F.concat(F.lit(f"{key}|{tweak}|{round_}|"), seen.cast("string"))
@@ -54,9 +50,9 @@ def permute_pair(left: Column, right: Column, sides: tuple[int, int], key: str,
     """Permute a number pair within ``0 <= left < sides[0]``, ``0 <= right < sides[1]``."""
     halves = F.struct(left.cast("bigint").alias("l"), right.cast("bigint").alias("r"))
     for i in range(0, ROUNDS, 2):
-        halves = _let(halves, lambda h: F.struct(
+        halves = let(halves, lambda h: F.struct(
             ((h["l"] + _number(key, tweak, i, h["r"])) % sides[0]).alias("l"), h["r"].alias("r")))
-        halves = _let(halves, lambda h: F.struct(
+        halves = let(halves, lambda h: F.struct(
             h["l"].alias("l"), ((h["r"] + _number(key, tweak, i + 1, h["l"])) % sides[1]).alias("r")))
     return halves["l"], halves["r"]
 
@@ -84,9 +80,9 @@ def permute_text(value: Column, key: str, tweak: str) -> Column:
     halves = F.struct(F.substring(value, F.lit(1), middle).alias("l"),
                       F.substring(value, middle + 1, F.length(value)).alias("r"))
     for i in range(0, ROUNDS, 2):
-        halves = _let(halves, lambda h: F.struct(
+        halves = let(halves, lambda h: F.struct(
             _shift(h["l"], h["r"], key, tweak, i).alias("l"), h["r"].alias("r")))
-        halves = _let(halves, lambda h: F.struct(
+        halves = let(halves, lambda h: F.struct(
             h["l"].alias("l"), _shift(h["r"], h["l"], key, tweak, i + 1).alias("r")))
     return F.concat(halves["l"], halves["r"])
 
@@ -117,10 +113,10 @@ def account(value: Column, key: str) -> Column:
         size = F.length(digits)
         front = permute_text(F.substring(digits, F.lit(1), size - 1), key, "account")
         check = F.substring(digits, size, F.lit(1)).cast("int")
-        return _let(front, lambda new: F.concat(new, F.pmod(
+        return let(front, lambda new: F.concat(new, F.pmod(
             luhn_sum(digits) - luhn_sum(F.concat(new, F.lit("0"))), F.lit(10)).cast("string")))
 
-    return _into(value, _let(F.regexp_replace(value, "[^0-9]", ""), renumber))
+    return _into(value, let(F.regexp_replace(value, "[^0-9]", ""), renumber))
 
 
 def phone(value: Column, key: str) -> Column:
@@ -139,7 +135,7 @@ def address(value: Column, key: str) -> Column:
         return F.transform(F.array(F.struct(left.alias("l"), right.alias("r"))), lambda h: F.concat_ws(
             ".", *(x.cast("string") for half in (h["l"], h["r"]) for x in (F.floor(half / 256), half % 256))))[0]
 
-    return _let(F.split(value, r"\."), renumber)
+    return let(F.split(value, r"\."), renumber)
 
 
 def date(value: Column, key: str) -> Column:
@@ -150,7 +146,7 @@ def date(value: Column, key: str) -> Column:
         return F.date_format(F.date_add(F.lit(FIRST_DATE).cast("date"), (left * side + right).cast("int")), "yyyy-MM-dd")
 
     day = F.datediff(value.try_cast("date"), F.lit(FIRST_DATE).cast("date"))
-    return F.coalesce(_let(day, renumber), value)
+    return F.coalesce(let(day, renumber), value)
 
 
 def email(value: Column, key: str) -> Column:
@@ -170,11 +166,11 @@ def pseudonymize(text: Column, key: str) -> Column:
     """The text with its personal values replaced, and ``replaced``, how many there were."""
     def replace(found: Column) -> Column:
         names = F.transform(found, lambda value: pseudonym(value, key))
-        whole = _let(F.split(text, ANY, -1), lambda gaps: F.concat(
+        whole = let(F.split(text, ANY, -1), lambda gaps: F.concat(
             gaps[0], F.array_join(F.transform(names, lambda name, i: F.concat(name, gaps[i + 1])), "")))
         return F.struct(F.when(F.size(found) > 0, whole).otherwise(text).alias("text"),
                         F.size(found).alias("replaced"))
 
     untouched = F.struct(text.alias("text"), F.lit(0).alias("replaced"))
     values = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    return F.when(text.rlike("[0-9@]"), _let(values, replace)).otherwise(untouched)
+    return F.when(text.rlike("[0-9@]"), let(values, replace)).otherwise(untouched)

@@ -170,7 +170,7 @@ def repeated_intervals(documents: DataFrame, window_words: int = WINDOW_WORDS, k
                        text: str = "text") -> DataFrame:
     """(key, starts, stops) of the word intervals to remove, for documents that have any; null keys as the smallest."""
     setting = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 1 << (8 * setting - 1).bit_length()
+    buckets = 1 << (2 * setting - 1).bit_length()
     sent = documents.select(F.col(key).cast("bigint"), F.col(text).cast("binary")).mapInArrow(
         _send(window_words, buckets), "bucket int, hashes binary, keys binary, places binary, later_keys binary, "
                                       "later_places binary")
