@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Three ':'-separated unsigned decimal integers; unpadded parts are fine.
-CLOCK_PATTERN = r"^[0-9]+:[0-9]+:[0-9]+$"
+CLOCK_PATTERN = r"^[0-9]+:[0-9]+:[0-9]+\z"
 
 
 def is_clock(time_col: Column) -> Column:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.operators.quantiles import approx_quantiles, exact_quantiles_local, long_values, value_counts
+from sessionlens.operators.quantiles import approx_quantiles, exact_quantiles, long_values, value_counts
 from sessionlens.schemas import FEATURES, MIN_VOTES, VOTING_FEATURES, WHISKER_K
 
 
@@ -53,7 +53,7 @@ def fit_quartiles(sessions: DataFrame, features: list[str] = FEATURES, approx: b
         found = {f: tuple(v) for f, v in found.items()}
     else:
         source = value_counts(values).persist()
-        found = {f: (n, q[0.25], q[0.75]) for f, (n, q) in exact_quantiles_local(source, [0.25, 0.75]).items()}
+        found = {f: (n, q[0.25], q[0.75]) for f, (n, q) in exact_quantiles(source, [0.25, 0.75]).items()}
     return {f: found.get(f, (0, None, None)) for f in features}, source
 
 

@@ -19,16 +19,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of cut points per feature that steer exact selection.
-CUT_POINTS = 127
-CUT_ACCURACY = 10000
-
-# Distinct values per feature up to which one task may rank a feature's
-# (value, count) rows directly; above it, ranking goes through buckets.
-DIRECT_RANK_LIMIT = 2_000_000
+# Distinct values that one task ranks; the number of buckets follows from it.
+BUCKET_VALUES = 1_000_000
 
 
 def long_values(df: DataFrame, features: list[str], key_cols: list[str] | None = None) -> DataFrame:
@@ -54,107 +49,59 @@ def _rank_positions(n: int, p: float) -> tuple[float, int, int]:
     return k, lo, min(lo + 1, n - 1) if k > lo else lo
 
 
-def exact_quantiles_local(counts: DataFrame, probs: list[float]) -> dict[str, tuple[int, dict[float, float]]]:
-    """Type-7 quantiles per feature as {feature: (n, {p: value})}.
+def _bucket(counts: DataFrame, stats: list) -> Column:
+    """Bucket number of each value: cuts near equal shares of a feature's distinct values."""
+    bucket = F.lit(0)
+    for r in stats:
+        n = r["distinct"] // BUCKET_VALUES
+        if n:
+            grid = [(i + 1) / (n + 1) for i in range(n)]
+            of_feature = counts.where(F.col("feature") == r["feature"])
+            cuts = of_feature.agg(F.percentile_approx("value", grid, 100 * (n + 1))).first()[0]
+            above = F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("value"))
+            bucket = F.when(F.col("feature") == r["feature"], F.size(above)).otherwise(bucket)
+    return bucket
+
+
+def exact_quantiles(counts: DataFrame, probs: list[float]) -> dict[str, tuple[int, dict[float, float]]]:
+    """Type-7 quantiles per feature as {feature: (n, {p: value})}, from ``value_counts``.
 
-    Uses ``counts`` from ``value_counts``. When every feature has at most
-    ``DIRECT_RANK_LIMIT`` distinct values, each feature's counts are ranked in
-    one window; otherwise the bucketed ``exact_quantiles`` does the ranking.
-    Either way only the handful of rows at the wanted ranks reach the driver.
+    Only bucket totals and the rows at the wanted ranks reach the driver.
     """
-    stats = counts.groupBy("feature").agg(
-        F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("distinct")
-    ).collect()
+    stats = counts.groupBy("feature").agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()
     if not stats:
         return {}
-    if max(r["distinct"] for r in stats) > DIRECT_RANK_LIMIT:
-        out: dict = {}
-        for r in exact_quantiles(counts, probs, counted=True).collect():
-            out.setdefault(r["feature"], (r["n"], {}))[1][r["p"]] = r["value"]
-        return out
     sizes = {r["feature"]: int(r["n"]) for r in stats}
-    wanted = {}
-    for f, n in sizes.items():
-        for p in probs:
-            _, lo, hi = _rank_positions(n, p)
-            wanted.setdefault(f, set()).update({lo, hi})
-    w = Window.partitionBy("feature").orderBy("value")
-    ranked = counts.withColumn("vstart", F.sum("cnt").over(w) - F.col("cnt"))
-    hit = F.lit(False)
-    for f, ranks in wanted.items():
-        for r in ranks:
-            hit = hit | ((F.col("feature") == f) & (F.col("vstart") <= r) & (F.col("vstart") + F.col("cnt") > r))
-    rows = ranked.where(hit).select("feature", "value", "vstart", "cnt").collect()
+    bucketed = counts.withColumn("bucket", _bucket(counts, stats))
+    totals = {(f, 0): n for f, n in sizes.items()}
+    if any(r["distinct"] >= BUCKET_VALUES for r in stats):
+        totals = {(r["feature"], r["bucket"]): r["n"] for r in
+                  bucketed.groupBy("feature", "bucket").agg(F.sum("cnt").alias("n")).collect()}
+    wanted = {f: {r for p in probs for r in _rank_positions(n, p)[1:]} for f, n in sizes.items()}
+    w = Window.partitionBy("feature", "bucket").orderBy("value")
+    needed, hit, before = F.lit(False), F.lit(False), dict.fromkeys(sizes, 0)
+    for (f, b), n in sorted(totals.items()):
+        here = (F.col("feature") == f) & (F.col("bucket") == b)
+        inside = [r - before[f] for r in wanted[f] if before[f] <= r < before[f] + n]
+        if inside:
+            needed = needed | here
+        for r in inside:
+            hit = hit | (here & (F.col("vstart") <= r) & (F.col("vstart") + F.col("cnt") > r))
+        totals[f, b], before[f] = before[f], before[f] + n
+    ranked = bucketed.where(needed).withColumn("vstart", F.sum("cnt").over(w) - F.col("cnt"))
     at = {}
-    for row in rows:
-        for r in wanted[row["feature"]]:
-            if row["vstart"] <= r < row["vstart"] + row["cnt"]:
-                at[(row["feature"], r)] = row["value"]
-    out = {}
+    for row in ranked.where(hit).select("feature", "bucket", "value", "vstart", "cnt").collect():
+        start = totals[row["feature"], row["bucket"]] + row["vstart"]
+        at |= {(row["feature"], r): row["value"] for r in wanted[row["feature"]] if start <= r < start + row["cnt"]}
+    out: dict = {}
     for f, n in sizes.items():
-        qs = {}
+        quantiles = out.setdefault(f, (n, {}))[1]
         for p in probs:
             k, lo, hi = _rank_positions(n, p)
-            v_lo, v_hi = at[(f, lo)], at[(f, hi)]
-            qs[p] = v_lo + (k - lo) * (v_hi - v_lo)
-        out[f] = (n, qs)
+            quantiles[p] = at[f, lo] + (k - lo) * (at[f, hi] - at[f, lo])
     return out
 
 
-def exact_quantiles(values: DataFrame, probs: list[float], counted: bool = False) -> DataFrame:
-    """Type-7 quantiles per feature from (feature, value) rows, for any number of distinct values.
-
-    Returns one row per (feature, p) with n and the quantile ``value``. With
-    ``counted``, ``values`` already holds (feature, value, cnt) rows.
-    """
-    spark = values.sparkSession
-    counts = values if counted else value_counts(values)
-    grid = [(i + 1) / (CUT_POINTS + 1) for i in range(CUT_POINTS)]
-    cuts = counts.groupBy("feature").agg(
-        F.percentile_approx("value", grid, CUT_ACCURACY).alias("cuts"),
-    )
-    bucketed = (
-        counts.join(F.broadcast(cuts), "feature")
-        .withColumn("bucket", F.size(F.filter("cuts", lambda c: c < F.col("value"))))
-        .drop("cuts")
-    )
-    per_bucket = bucketed.groupBy("feature", "bucket").agg(F.sum("cnt").alias("bcnt"))
-    w = Window.partitionBy("feature").orderBy("bucket")
-    per_bucket = (
-        per_bucket.withColumn("bstart", F.sum("bcnt").over(w) - F.col("bcnt"))
-        .withColumn("n", F.sum("bcnt").over(Window.partitionBy("feature")))
-    )
-    prob_df = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    wanted = (
-        per_bucket.select("feature", "n").distinct().crossJoin(F.broadcast(prob_df))
-        .withColumn("k", F.col("p") * (F.col("n") - 1))
-        .withColumn("lo", F.floor("k").cast("long"))
-        .withColumn("hi", F.least(F.ceil("k").cast("long"), F.col("n") - 1))
-    )
-    ranks = wanted.select("feature", F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    rank_buckets = ranks.join(per_bucket, "feature").where(
-        (F.col("rank") >= F.col("bstart")) & (F.col("rank") < F.col("bstart") + F.col("bcnt"))
-    ).select("feature", "bucket", "bstart", "rank")
-    needed = rank_buckets.select("feature", "bucket", "bstart").distinct()
-    inside = Window.partitionBy("feature", "bucket").orderBy("value")
-    candidates = (
-        bucketed.join(F.broadcast(needed), ["feature", "bucket"])
-        .withColumn("vstart", F.col("bstart") + F.sum("cnt").over(inside) - F.col("cnt"))
-    )
-    picked = (
-        candidates.join(F.broadcast(rank_buckets.drop("bstart")), ["feature", "bucket"])
-        .where((F.col("rank") >= F.col("vstart")) & (F.col("rank") < F.col("vstart") + F.col("cnt")))
-        .select("feature", "rank", "value")
-    )
-    lo_v = picked.select("feature", F.col("rank").alias("lo"), F.col("value").alias("v_lo"))
-    hi_v = picked.select("feature", F.col("rank").alias("hi"), F.col("value").alias("v_hi"))
-    return (
-        wanted.join(lo_v, ["feature", "lo"]).join(hi_v, ["feature", "hi"])
-        .withColumn("value", F.col("v_lo") + (F.col("k") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
-        .select("feature", "p", "n", "value")
-    )
-
-
 def approx_quantiles(values: DataFrame, probs: list[float], accuracy: int = 1000) -> DataFrame:
     """Observed values whose rank lies within n / accuracy of ``p * (n - 1)``, per feature.
 

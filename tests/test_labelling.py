@@ -102,6 +102,6 @@ def test_bucketed_ranking_agrees_with_direct(spark, sf001, monkeypatch):
 
     sessions = distinct_sessions(spark, sf001)
     direct = ol.fit_bounds(sessions)
-    monkeypatch.setattr(quantiles, "DIRECT_RANK_LIMIT", 0)
+    monkeypatch.setattr(quantiles, "BUCKET_VALUES", 1000)
     bucketed = ol.fit_bounds(sessions)
     assert direct == bucketed

@@ -1,7 +1,10 @@
 """Prediction, run and profile reports against their reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from sessionlens.functions import clock
+from sessionlens.operators import evaluation
 from sessionlens.plans import reports as rp
 from sessionlens.plans import training as tr
 from tests.oracle import compare, duck
@@ -35,3 +38,14 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql, key):
     tables_dir = request.getfixturevalue(which)
     assert compare(job(spark, tables_dir), duck(tables_dir), sql, key) > 0
+
+
+def test_run_without_usable_classes_keeps_its_row(spark):
+    rows = spark.createDataFrame([(1, 1, 2.0, 1.0, 0.0)], "run_id long, session_key long, label double, prediction double, margin double")
+    row = evaluation.prediction_metrics(rows).first()
+    assert (row["run_id"], row["tp"], row["fn"], row["fp"], row["tn"]) == (1, 0, 0, 0, 0)
+
+
+def test_trailing_line_break_is_no_clock_text(spark):
+    df = spark.createDataFrame([("7:5:3",), ("7:5:3\n",)], "time string")
+    assert [r[0] for r in df.select(clock.seconds_of_day(F.col("time"))).collect()] == [25503, None]

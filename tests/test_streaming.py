@@ -86,3 +86,15 @@ def test_upsert_reapply_changes_nothing(spark, sf0001):
     incremental.apply_request_batch(spark, req.where(F.col("_day") == days[3]).drop("_day"), str(days[3]), store)
     after = sorted(map(tuple, incremental.read_sessions(spark, store + "/sessions").collect()))
     assert before == after
+
+
+def test_lines_that_arrive_days_out_of_order_are_kept_once(spark, tmp_path):
+    """Made-up lines: an older file arrives after a newer one, with a copy, over two runs."""
+    schema = "source_file string, line_no int, shipped_at timestamp"
+    rows = [[("b.log", 5, "2026-03-09 12:00:00")], [("a.log", 5, "2026-03-02 08:00:00"), ("b.log", 5, "2026-03-09 12:00:00")]]
+    for arrived in rows:
+        spark.createDataFrame(arrived, "source_file string, line_no int, shipped_at string").select(
+            "source_file", "line_no", F.col("shipped_at").cast("timestamp")).write.mode("append").parquet(f"{tmp_path}/in")
+        pl.dedupe_stream(spark, f"{tmp_path}/in", schema, f"{tmp_path}/out", f"{tmp_path}/state")
+    out = spark.read.parquet(f"{tmp_path}/out").orderBy("source_file").collect()
+    assert [(r["source_file"], r["line_no"]) for r in out] == [("a.log", 5), ("b.log", 5)]
