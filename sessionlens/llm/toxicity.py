@@ -37,7 +37,7 @@ LEAST_TEXTS, LEAST_EVIDENCE, LEAST_ODDS = 3, 14.0, 1.5
 #: Weight of an insult of which the fitted rows say nothing; an entry in a tenth of all toxic texts weighs about 0.7.
 INSULT_WEIGHT = 0.5
 STEM_CHARS = (3, 4, 5, 6, 7, 8)
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 150_000
 #: Common English insults, counted apart from the learned lexicon.
 INSULTS = ("idiot", "moron", "stupid", "dumb", "loser", "scum", "trash", "worthless", "pathetic", "disgusting", "clown",
            "fool", "jerk", "imbecile", "garbage", "ugly", "bastard", "filth", "vermin", "freak")
@@ -88,11 +88,11 @@ def text_features(text: str | None, lexicon: Lexicon) -> list[float]:
 
 def features(text: Column, weights: dict[str, float]) -> Column:
     """Feature vector of a text column."""
+    lexicon = Lexicon(weights)  # each task gets its own and keeps it for all of its batches
 
     @F.pandas_udf("array<double>")
     def run(texts: pd.Series) -> pd.Series:
-        lexicon = Lexicon(weights)
-        return texts.map(lambda t: text_features(None if t is None else t, lexicon))
+        return texts.map(lambda t: text_features(t, lexicon))
 
     return array_to_vector(run(text))
 
