@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm import bpe, decontamination, jobs, pseudonyms, simhash
+from sessionlens.llm.batches import limit_batches
 from sessionlens.sources.tables import read_table
 from sessionlens.storage import write_and_read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
+    limit_batches(spark)
     scored = jobs.toxicity_model(docs, spark, tables_dir).score(docs, into="_toxicity")
     return scored.where(F.col("_toxicity") < jobs.TOXIC_FROM).drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate component; rows that share an id stay or go together."""
+    limit_batches(spark)
     found = simhash.near_duplicates(docs)
     others = write_and_read(found.where("doc_id <> component_id").select("doc_id").distinct(), "near_duplicates")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
@@ -29,6 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that benchmark passages do not make up to a twentieth or more."""
+    limit_batches(spark)
     found = decontamination.find_passages(docs, read_table(spark, tables_dir, "benchmark"), into="_found")
     return found.where(~decontamination.is_contaminated(F.col("_found"))).drop("_found")
 
@@ -41,6 +45,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
+    limit_batches(spark)
     file = jobs.tokenizer_file("word_bpe_49k.json")
     ids = docs.select("doc_id", bpe.encode(F.col("text"), file).alias("ids"))
     return ids.select("doc_id", "ids", bpe.decode(F.col("ids"), file).alias("decoded"))
