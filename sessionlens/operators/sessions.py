@@ -4,12 +4,12 @@ A visitor session is a run of one client's requests in one log file whose
 consecutive request seconds are at most ``gap`` seconds apart (1500 by
 default; a gap of exactly 1500 s stays inside, 1501 s starts a new session).
 
-Requests are first combined per (file, client, second). Every feature of a
-session is a sum, minimum or maximum over its seconds; the distinct pages ride
-along as each second's set of pages. So the window that finds session
-boundaries sees at most one row per second of a file's time span, however many
-requests a crawler sends: a client making a third of all rows still feeds the
-window no more rows than the file has seconds.
+Requests are first combined per (file, client, second), without their pages. So
+the window that finds session boundaries sees at most one short row per second
+of a file's time span, however many requests a crawler sends and however many
+pages it asks for. Pages are counted afterwards: requests get their session's
+number by a join on (file, client, second), and the distinct count shuffles on
+the session and the page, so one client's pages spread over many tasks.
 
 Sessions scoped by client alone have no file to bound their span, so their
 window runs per (client, time block) instead, and a small per-block edge table
@@ -18,42 +18,34 @@ carries the gaps and session counts across block boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.operators.ranking import positions
 from sessionlens.operators.requests import valid_requests
-from sessionlens.schemas import SESSION_GAP_SECONDS, SESSION_KEYS
+from sessionlens.schemas import FEATURES, SESSION_GAP_SECONDS, SESSION_KEYS
 from sessionlens.storage import cut_lineage
 
 
-def per_second(valid: DataFrame, scope: list[str], tags: list[str] | None = None) -> DataFrame:
-    """One row per (scope, sec): request count, latency sum, the line that carries dwell,
-    and for each column in ``tags`` the set of its distinct non-null values in that second."""
+def per_second(valid: DataFrame, scope: list[str]) -> DataFrame:
+    """One row per (scope, sec): request count, latency sum and the line that carries dwell."""
     return valid.groupBy(*scope, "sec").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("time_taken").alias("latency"),
         F.max(F.struct("source_file", "line_no")).alias("carrier"),
-        *[F.collect_set(c).alias(f"_set_{c}") for c in (tags or [])],
     )
 
 
+# Sessions of one log file belong to one client of it.
+FILE_CLIENT = ["source_file", "c_ip"]
+
 # Time block of the client-scoped session window: one day of seconds.
 CLIENT_BLOCK_SECONDS = 86400
 
 
-def sessionized_seconds(requests: DataFrame, scope: list[str], gap: int = SESSION_GAP_SECONDS,
-                        tags: list[str] | None = None, block: int | None = None) -> DataFrame:
-    """Valid requests, one shuffle on (scope, sec), per-second rows, then the session window.
-
-    With ``block``, the window runs per (scope, block of seconds); see
-    ``mark_sessions_in_blocks``.
-    """
-    valid = valid_requests(requests, list(dict.fromkeys(["cs_uri_stem", *scope])), cluster=[*scope, "sec"])
-    seconds = per_second(valid, scope, tags)
-    if block:
-        return mark_sessions_in_blocks(seconds, scope, gap, block)
-    return mark_sessions(seconds, scope, gap)
+def session_seconds(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per-second rows of each (file, client) with their session number and dwell."""
+    return mark_sessions(per_second(valid_requests(requests, [], cluster=[*FILE_CLIENT, "sec"]), FILE_CLIENT), FILE_CLIENT, gap)
 
 
 def mark_sessions(seconds: DataFrame, scope: list[str], gap: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -126,21 +118,14 @@ def mark_sessions_in_blocks(seconds: DataFrame, scope: list[str], gap: int = SES
 
 def request_gaps(requests: DataFrame) -> DataFrame:
     """Per (file, client, second): requests in that second and the gap to the client's previous second."""
-    scope = ["source_file", "c_ip"]
-    seconds = per_second(valid_requests(requests, ["cs_uri_stem"], cluster=[*scope, "sec"]), scope)
-    w = Window.partitionBy(*scope).orderBy("sec")
+    seconds = per_second(valid_requests(requests, [], cluster=[*FILE_CLIENT, "sec"]), FILE_CLIENT)
+    w = Window.partitionBy(*FILE_CLIENT).orderBy("sec")
     return seconds.select(
         "source_file", "c_ip", "sec", F.col("requests").cast("long").alias("requests"),
         (F.col("sec") - F.lag("sec").over(w)).alias("gap"),
     )
 
 
-def session_seconds(requests: DataFrame, gap: int = SESSION_GAP_SECONDS,
-                    scope: list[str] | None = None) -> DataFrame:
-    """Per-second rows of valid requests with their session number and dwell."""
-    return sessionized_seconds(requests, scope or ["source_file", "c_ip"], gap)
-
-
 def session_starts(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """The second each session starts and the idle gap before it (null for a client's first)."""
     return (
@@ -164,7 +149,7 @@ def sessionize_requests(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) ->
     Within one second the dwell goes to one request (the one with the largest
     line number) and the others get 0, so page times sum to the session length.
     """
-    valid = valid_requests(requests)
+    valid = valid_requests(requests, [])
     seconds = session_seconds(requests, gap).select(
         "source_file", "c_ip", "sec", "session_seq", "dwell", F.col("carrier.line_no").alias("_carrier")
     )
@@ -174,51 +159,30 @@ def sessionize_requests(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) ->
     )
 
 
-def _features_from(seconds: DataFrame, scope: list[str], tags: dict[str, str]) -> DataFrame:
-    """Six session features (plus one distinct count per tag) from sessionized per-second rows.
-
-    Each second's tag sets are exploded into (kind, value) rows; the second's
-    counts ride on its first exploded row. A first aggregation per (session,
-    kind, value) and a second per session give sums, bounds and distinct
-    counts without a join. Both group on a superset of the window's
-    partitioning, so neither shuffles again.
-    """
-    keys = scope + ["session_seq"]
-    tagged = [F.transform(F.col(f"_set_{c}"), _tagger(kind)) for c, kind in tags.items()]
-    exploded = seconds.select(
-        *keys, "sec", "requests", "latency", F.posexplode_outer(F.concat(*tagged)).alias("_pos", "_tag")
-    )
-    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
-    level1 = exploded.groupBy(*keys, F.col("_tag.k").alias("k"), F.col("_tag.v").alias("v")).agg(
-        F.sum(F.when(first, F.col("requests"))).alias("requests"),
-        F.sum(F.when(first, F.col("latency"))).alias("latency"),
-        F.min("sec").alias("first_sec"),
-        F.max("sec").alias("last_sec"),
-    )
-    out = level1.groupBy(*keys).agg(
-        F.sum("requests").cast("long").alias("clicks"),
-        F.sum("latency").cast("long").alias("total_time_taken"),
-        F.min("first_sec").alias("first_sec"),
-        F.max("last_sec").alias("last_sec"),
-        *[F.count_if((F.col("k") == kind) & F.col("v").isNotNull()).cast("long").alias(name)
-          for name, kind in _tag_names(tags).items()],
-    )
-    session_time = (F.col("last_sec") - F.col("first_sec")).cast("long")
+def _summarise(rows: DataFrame, scope: list[str], clicks: Column, latency: Column, *more: Column) -> DataFrame:
+    """One row per session with its request count, latency, first second and length, and ``more`` aggregates."""
     return (
-        out.withColumn("session_time", session_time)
+        rows.groupBy(*scope, "session_seq")
+        .agg(clicks.cast("long").alias("clicks"), latency.cast("long").alias("total_time_taken"),
+             F.min("sec").alias("first_sec"), F.max("sec").alias("last_sec"), *more)
+        .withColumn("session_time", (F.col("last_sec") - F.col("first_sec")).cast("long"))
         .withColumn("avg_time_taken", F.col("total_time_taken") / F.col("clicks"))
         .withColumn("avg_time_per_page", F.col("session_time") / F.col("clicks"))
+        .withColumnRenamed("c_ip", "user_ip")
     )
 
 
-def _tagger(kind: str):
-    """A one-argument function for ``transform`` that tags each value with its kind."""
-    return lambda v: F.struct(F.lit(kind).alias("k"), v.cast("string").alias("v"))
+def _summarise_requests(valid: DataFrame, seconds: DataFrame, scope: list[str], *more: Column) -> DataFrame:
+    """As ``_summarise``, from requests that get their session's number from the marked seconds."""
+    numbered = valid.join(seconds.select(*scope, "sec", "session_seq"), [*scope, "sec"])
+    return _summarise(numbered, scope, F.count(F.lit(1)), F.sum("time_taken"),
+                      F.count_distinct("cs_uri_stem").alias("unique_pages"), *more)
 
 
-def _tag_names(tags: dict[str, str]) -> dict[str, str]:
-    names = {"cs_uri_stem": "unique_pages", "source_file": "files"}
-    return {names[c]: kind for c, kind in tags.items()}
+def session_totals(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The session features that need no pages: all of ``session_features`` but ``unique_pages``."""
+    totals = _summarise(session_seconds(requests, gap), FILE_CLIENT, F.sum("requests"), F.sum("latency"))
+    return totals.select(*SESSION_KEYS, "clicks", "avg_time_taken", "total_time_taken", "avg_time_per_page", "session_time")
 
 
 def session_features(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -227,12 +191,9 @@ def session_features(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Dat
     Columns: source_file, user_ip, session_seq, clicks, avg_time_taken,
     total_time_taken, unique_pages, avg_time_per_page, session_time.
     """
-    scope = ["source_file", "c_ip"]
-    seconds = sessionized_seconds(requests, scope, gap, ["cs_uri_stem"])
-    return _features_from(seconds, scope, {"cs_uri_stem": "p"}).select(
-        "source_file", F.col("c_ip").alias("user_ip"), "session_seq", "clicks", "avg_time_taken",
-        "total_time_taken", "unique_pages", "avg_time_per_page", "session_time",
-    )
+    valid = valid_requests(requests, ["cs_uri_stem"], cluster=[*FILE_CLIENT, "sec"])
+    seconds = mark_sessions(per_second(valid, FILE_CLIENT), FILE_CLIENT, gap)
+    return _summarise_requests(valid, seconds, FILE_CLIENT).select(*SESSION_KEYS, *FEATURES)
 
 
 def client_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS,
@@ -244,12 +205,10 @@ def client_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS,
     over a long span does not put all of its seconds into one task.
     """
     scope = ["c_ip"]
-    seconds = sessionized_seconds(requests, scope, gap, ["cs_uri_stem", "source_file"], block)
-    feats = _features_from(seconds, scope, {"cs_uri_stem": "p", "source_file": "f"})
-    return feats.select(
-        F.col("c_ip").alias("user_ip"), "session_seq", "first_sec", "files",
-        "clicks", "avg_time_taken", "total_time_taken", "unique_pages", "avg_time_per_page", "session_time",
-    )
+    valid = valid_requests(requests, ["cs_uri_stem"], cluster=[*scope, "sec"])
+    seconds = mark_sessions_in_blocks(per_second(valid, scope), scope, gap, block)
+    sessions = _summarise_requests(valid, seconds, scope, F.count_distinct("source_file").alias("files"))
+    return sessions.select("user_ip", "session_seq", "first_sec", "files", *FEATURES)
 
 
 def session_ids(sessions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from sessionlens import storage
 from sessionlens.operators import requests as rq
 from sessionlens.operators import sessions as ss
 from sessionlens.plans.sql_common import SESSION_FEATURES_CTE, SESSIONIZED_CTE, VALID_REQUESTS_CTE
-from sessionlens.schemas import SESSION_GAP_SECONDS, SESSION_SCHEMA
+from sessionlens.schemas import SESSION_GAP_SECONDS, SESSION_KEYS, SESSION_SCHEMA
 from sessionlens.sources import tables
 
 
@@ -136,7 +136,8 @@ LOGS_TO_SESSIONS_SQL = "with " + SESSION_FEATURES_CTE + "\nselect * from session
 
 
 def _session_columns(spark: SparkSession, tables_dir: str, cols: list[str]) -> DataFrame:
-    return ss.session_features(_requests(spark, tables_dir)).select("source_file", "user_ip", "session_seq", *cols)
+    """Columns that need no pages."""
+    return ss.session_totals(_requests(spark, tables_dir)).select(*SESSION_KEYS, *cols)
 
 
 def session_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def session_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_unique_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _session_columns(spark, tables_dir, ["unique_pages"])
+    return ss.session_features(_requests(spark, tables_dir)).select(*SESSION_KEYS, "unique_pages")
 
 
 def session_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +167,7 @@ SESSION_DWELL_SQL = ("with " + SESSION_FEATURES_CTE
 
 def number_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A dense id per session across files and clients."""
-    return ss.session_ids(ss.session_features(_requests(spark, tables_dir)))
+    return ss.session_ids(ss.session_totals(_requests(spark, tables_dir)))
 
 
 NUMBER_SESSIONS_SQL = "with " + SESSION_FEATURES_CTE + """

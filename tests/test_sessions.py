@@ -153,3 +153,17 @@ def test_closure_watermark_by_hand(spark):
         os.path.join(folder, "requests.parquet"))
     got = {r["user_ip"]: (r["watermark_sec"], r["closed"]) for r in pp.session_closure_report(spark, folder).collect()}
     assert got == {"x": (9400, True), "y": (9400, False), "z": (9400, False)}
+
+
+def test_session_window_reads_no_pages(spark, sf0001, capsys):
+    """Page texts stay out of the window, and jobs that need none do not read them."""
+    from sessionlens.operators import sessions as ss
+    from sessionlens.sources import tables
+
+    requests = tables.requests(spark, sf0001)
+    ss.session_features(requests).explain("formatted")
+    # One entry per operator of the plan, with its input columns.
+    windows = [part for part in capsys.readouterr().out.split("\n\n") if ") Window" in part and "Input" in part]
+    assert windows and all("cs_uri_stem" not in part for part in windows)
+    ss.session_totals(requests).explain("formatted")
+    assert "cs_uri_stem" not in capsys.readouterr().out
