@@ -7,15 +7,17 @@ files of any width.
 
 from __future__ import annotations
 
+import csv
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlens.schemas import FEATURES, SESSION_SCHEMA, TRAINING_SCHEMA
 from sessionlens.sources.logs import DECIMAL_PATTERN
+from sessionlens.sources.tables import with_file_id
 
 WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
@@ -44,16 +46,19 @@ def write_csv(df: DataFrame, path: str, header: bool = True, partition_by: list[
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    return spark.read.options(**READ_OPTIONS).option("header", str(header).lower()).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+             line_breaks: bool = True) -> DataFrame:
+    """Read a delimited table; without ``line_breaks`` inside values, large files are split across tasks."""
+    return spark.read.options(**READ_OPTIONS).option("multiLine", line_breaks).option("header", str(header).lower()).schema(schema).csv(path)
 
 
 def write_sessions(sessions: DataFrame, path: str) -> str:
-    """One headered table per source log file, in a folder named after the file's full path.
+    """One headered table per source log file, in a folder named by a digest of the file's full path.
 
     Re-writing replaces only the folders of the files present in ``sessions``.
     """
-    return write_csv(sessions, path, True, ["source_file"], overwrite_partitions=True)
+    rows = with_file_id(sessions.select(*[f.name for f in SESSION_SCHEMA.fields]))
+    return write_csv(rows, path, True, ["file_id"], overwrite_partitions=True)
 
 
 def read_session_files(spark: SparkSession, path: str) -> DataFrame:
@@ -68,21 +73,41 @@ def drop_matching(df: DataFrame, pattern: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if rx.search(c)])
 
 
-# Names a saved, unnamed index column can take once read back.
-INDEX_COLUMN_PATTERN = r"Unnamed|^_c[0-9]+$"
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every file under ``path``."""
+    first_blocks = (
+        spark.read.option("recursiveFileLookup", "true").text(path)
+        .select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"), "value")
+        .where("_start = 0").withColumn("_row", F.monotonically_increasing_id())
+    )
+    return first_blocks.groupBy("_file").agg(F.min_by("value", "_row").alias("_header"))
 
 
 def read_sessions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder tree of headered session tables and merge them by column name.
 
-    Saved index columns (named 'Unnamed...' or left unnamed) are dropped; the
-    remaining columns are cast to ``schema`` by name.
+    Each file's own header says where its columns are, so files may order them
+    differently or lack some, which are then null. Columns outside ``schema``,
+    such as a saved unnamed index, are dropped. Only the distinct header lines
+    come to the driver. Names must not contain line breaks.
     """
-    raw = spark.read.options(**READ_OPTIONS).option("header", "true").option(
-        "recursiveFileLookup", "true"
-    ).csv(path)
-    kept = drop_matching(raw, INDEX_COLUMN_PATTERN)
-    return kept.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    headers = _headers(spark, path)
+    layouts = {r["_header"]: next(csv.reader([r["_header"]]), []) for r in headers.select("_header").distinct().collect()}
+    if not layouts:
+        return spark.createDataFrame([], schema)
+    width = max(map(len, layouts.values()))
+    cells = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max(width, 1))])
+    rows = (
+        spark.read.options(**READ_OPTIONS).option("header", "true").option("recursiveFileLookup", "true")
+        .schema(cells).csv(path).select("*", F.col("_metadata.file_path").alias("_file")).join(headers, "_file")
+    )
+
+    def column(name: str) -> Column:
+        places = [F.when(F.col("_header") == header, F.col(f"_c{names.index(name)}"))
+                  for header, names in layouts.items() if name in names]
+        return F.coalesce(*places, F.lit(None))
+
+    return rows.select(*[column(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def union_by_name(tables: list[DataFrame]) -> DataFrame:
@@ -104,7 +129,7 @@ def export_training_table(sessions: DataFrame, path: str, header: bool) -> str:
 
 
 def read_training_table(spark: SparkSession, path: str, header: bool) -> DataFrame:
-    return read_csv(spark, path, TRAINING_SCHEMA, header)
+    return read_csv(spark, path, TRAINING_SCHEMA, header, line_breaks=False)
 
 
 def read_features_inferred(spark: SparkSession, path: str) -> DataFrame:

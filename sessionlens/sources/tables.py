@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,3 +33,8 @@ def run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "predictions")
+
+
+def with_file_id(df: DataFrame) -> DataFrame:
+    """Add ``file_id``, which names the folder of a source file's rows: a digest, as full paths can exceed a name's length."""
+    return df.withColumn("file_id", F.sha2(F.col("source_file").cast("binary"), 256))

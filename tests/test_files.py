@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionlens.plans import files as fl
 from sessionlens.plans import preprocessing as pp
@@ -89,3 +90,27 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     dl.write_sessions(df, folder + "/s")
     back = dl.read_session_files(spark, folder + "/s").collect()
     assert [tuple(r) for r in back] == rows
+
+
+def test_long_source_file_round_trip(spark):
+    """A made-up path longer than a folder's name may be."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [("logs/" + "ü" * 300 + end, "10.0.0.1", 1, 2, 3.5, 7, 1, 0.0, 0) for end in ("a.log", "b.log")]
+    dl.write_sessions(spark.createDataFrame(rows, dl.SESSION_SCHEMA), folder + "/s")
+    assert sorted(tuple(r) for r in dl.read_session_files(spark, folder + "/s").collect()) == rows
+
+
+def test_read_sessions_aligns_columns_by_name(spark):
+    """Files with other column orders, a missing column, only a header, and nothing at all."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(folder, "deep", "er"))
+    texts = {"a.csv": '"",user_ip,clicks,session_time\n0,"x, y",1,10\n1,b,2,20\n',
+             "deep/b.csv": "Unnamed: 0,session_time,clicks,user_ip\n0,30,3,c\n",
+             "deep/er/c.csv": "clicks,user_ip\n4,d\n", "deep/er/d.csv": "session_time,user_ip\n", "e.csv": ""}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    schema = T.StructType([T.StructField("user_ip", T.StringType()), T.StructField("clicks", T.LongType()),
+                           T.StructField("session_time", T.LongType())])
+    got = sorted(tuple(r) for r in dl.read_sessions(spark, folder, schema).collect())
+    assert got == [("b", 2, 20), ("c", 3, 30), ("d", 4, None), ("x, y", 1, 10)]
