@@ -1,12 +1,13 @@
 """Keyed pseudonyms for personal data, in the format of what they replace.
 
-Finds account numbers (13 to 19 digits, also in groups of four), phone numbers,
-IPv4 addresses, calendar dates and e-mail addresses, and replaces each by
-another value of its kind. The replacement is a Feistel permutation under a
+Finds account numbers (13 to 19 digits that pass the Luhn check, also in groups
+of four), phone numbers, IPv4 addresses, calendar dates and e-mail addresses,
+and replaces each by another value of its kind. The replacement is a Feistel permutation under a
 secret key: equal values get equal pseudonyms in every document, different
 values different ones, and whoever holds the key can reverse it. Separators,
-lengths and letter case stay; an account number keeps its Luhn remainder; an
-address stays an address and a date a date between 1900 and 2100.
+lengths and letter case stay; an account number still passes the Luhn check; an
+address stays an address and a date a date between 1900 and 2100. Other long
+numbers, such as timestamps and order numbers, stay as they are.
 
 Only built-in column functions are used. A null text stays null, and text
 without such values stays as it is.
@@ -24,16 +25,21 @@ from sessionlens.llm.columns import let
 ROUNDS = 6
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MONTH, DAY = r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
-#: Patterns of the kinds of values, tried in this order at each place.
+MAILBOX = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: Patterns of the kinds of values, tried in this order at each place. Accounts are whole runs of digit groups, in
+#: which ``accounts`` looks for the numbers.
 KINDS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": rf"(?<![A-Za-z0-9._%+-]){MAILBOX}",
     "address": rf"(?<!\w|\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)",
     "date": rf"(?<![\w-])(?:19|20)\d\d-{MONTH}-{DAY}(?![\w]|-\d)",
     "phone": r"(?<![\w+])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
              r"|(?<![\w+])\+(?!1[ .(-])\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w|[.-]\d)"
              r"|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}-\d{3}-\d{4}(?![\w-])",
-    "account": r"(?<!\w|\d[.-])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{13,19})(?!\w|[.-]\d)",
+    "account": rf"(?<!\w|\d[.-])(?:\d{{4}}(?:[ -]\d{{4}}){{2,}}[ -](?!{MAILBOX})\d{{1,7}}|\d{{13,19}})(?!\w|[.-]\d)",
 }
+#: Shapes of account numbers by the mark that ``accounts`` puts before them; the first that passes the check counts.
+SHAPES = {"a": r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7})", "b": r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}"}
+MARKED = "|".join(mark + shape.replace("[ -]", "[ -][ab]?") for mark, shape in SHAPES.items())
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Days of the date domain, a product of two nearly equal numbers, and its first day.
@@ -119,6 +125,38 @@ def account(value: Column, key: str) -> Column:
     return _into(value, let(F.regexp_replace(value, "[^0-9]", ""), renumber))
 
 
+def _weave(gaps: Column, names: Column) -> Column:
+    """The gaps with a name between every two."""
+    return F.concat(gaps[0], F.array_join(F.transform(names, lambda name, i: F.concat(name, gaps[i + 1])), ""))
+
+
+def accounts(run: Column, key: str) -> Column:
+    """A run of digit groups with its account numbers replaced, and how many there were.
+
+    A number may start at any group after a space. Each start of a number that
+    passes the Luhn check gets a mark, and of marked numbers that overlap the
+    first is taken.
+    """
+    def mark(groups: Column) -> Column:
+        def start(group: Column, i: Column) -> Column:
+            ahead = F.concat_ws("", *(F.get(groups, i + k) for k in range(6)))
+            marks = F.lit("")
+            for name, shape in reversed(SHAPES.items()):
+                digits = F.regexp_replace(F.regexp_extract(ahead, rf"^{shape}(?!\d|-\d)", 0), "[^0-9]", "")
+                marks = F.when(let(digits, lambda d: (d != "") & (luhn_sum(d) % 10 == 0)), F.lit(name)).otherwise(marks)
+            return F.concat(marks, group)
+
+        return F.array_join(F.transform(groups, start), "")
+
+    def replace(marked: Column) -> Column:
+        found = F.regexp_extract_all(marked, F.lit(MARKED), F.lit(0))
+        names = F.transform(found, lambda value: account(F.translate(value, "ab", ""), key))
+        gaps = F.transform(F.split(marked, MARKED, -1), lambda gap: F.translate(gap, "ab", ""))
+        return F.struct(let(gaps, lambda g: _weave(g, names)).alias("text"), F.size(found).alias("replaced"))
+
+    return let(let(F.split(run, "(?<= )"), mark), replace)
+
+
 def phone(value: Column, key: str) -> Column:
     """Another number behind the same country code."""
     code = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-]))?", 0)
@@ -156,21 +194,24 @@ def email(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value, by the kind that it matches."""
-    kinds = (("email", email), ("address", address), ("date", date), ("phone", phone), ("account", account))
-    return reduce(lambda rest, kind: F.when(value.rlike(f"^(?:{KINDS[kind[0]]})$"), kind[1](value, key)).otherwise(rest),
-                  reversed(kinds), value)
+    """One found value with its pseudonym, by the kind that it matches, and how many values that replaced."""
+    def one(text: Column) -> Column:
+        return F.struct(text.alias("text"), F.lit(1).alias("replaced"))
+
+    kinds = {"email": one(email(value, key)), "address": one(address(value, key)), "date": one(date(value, key)),
+             "phone": one(phone(value, key)), "account": accounts(value, key)}
+    return reduce(lambda rest, kind: F.when(value.rlike(f"^(?:{KINDS[kind]})$"), kinds[kind]).otherwise(rest),
+                  reversed(kinds), one(value))
 
 
 def pseudonymize(text: Column, key: str) -> Column:
     """The text with its personal values replaced, and ``replaced``, how many there were."""
-    def replace(found: Column) -> Column:
-        names = F.transform(found, lambda value: pseudonym(value, key))
-        whole = let(F.split(text, ANY, -1), lambda gaps: F.concat(
-            gaps[0], F.array_join(F.transform(names, lambda name, i: F.concat(name, gaps[i + 1])), "")))
-        return F.struct(F.when(F.size(found) > 0, whole).otherwise(text).alias("text"),
-                        F.size(found).alias("replaced"))
+    def replace(new: Column) -> Column:
+        whole = let(F.split(text, ANY, -1), lambda gaps: _weave(gaps, F.transform(new, lambda n: n["text"])))
+        return F.struct(F.when(F.size(new) > 0, whole).otherwise(text).alias("text"),
+                        F.aggregate(new, F.lit(0), lambda total, n: total + n["replaced"]).alias("replaced"))
 
     untouched = F.struct(text.alias("text"), F.lit(0).alias("replaced"))
     values = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    return F.when(text.rlike("[0-9@]"), let(values, replace)).otherwise(untouched)
+    return F.when(text.rlike("[0-9@]"), let(F.transform(values, lambda value: pseudonym(value, key)), replace)
+                  ).otherwise(untouched)

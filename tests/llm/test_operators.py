@@ -119,6 +119,23 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
         assert value not in new[0]["text"]
 
 
+def test_only_numbers_that_pass_the_check_are_accounts(spark):
+    # Made-up numbers; those with 4111 pass the Luhn check.
+    card, long = "4111 1111 1111 1111", "4111-1111-1111-1111-003"
+    kept = ["order 4111111111111112", "at 1700000000001", "years 1990 1991 1992 1993", "4111-1111-1111-1112."]
+    around = [("since 2024 ", card, " 123"), ("", card, " 5500"), ("no. ", long, ""), ("1234 5678 9012 ", "3456@example.org", "")]
+    texts = [*kept, *("".join(parts) for parts in around), f"{card} {card}", "1234 " * 50_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(1)
+    new = [r["new"] for r in rows.select("id", pseudonyms.pseudonymize(F.col("text"), "key").alias("new")).orderBy("id").collect()]
+    assert [(r["text"], r["replaced"]) for r in new[:4]] == [(t, 0) for t in kept]
+    for (before, value, after), r in zip(around, new[4:8], strict=True):
+        assert r["replaced"] == 1 and len(r["text"]) == len(before + value + after)
+        assert r["text"].startswith(before) and r["text"].endswith(after) and value not in r["text"]
+    name = new[5]["text"][:19]
+    assert new[4]["text"] == f"since 2024 {name} 123" and tuple(new[8]) == (f"{name} {name}", 2)
+    assert tuple(new[9]) == (texts[9], 0)
+
+
 def test_near_links_connect_what_all_pairs_would(spark):
     base = [random.getrandbits(64) for _ in range(12)]
     prints = {b ^ sum(1 << i for i in random.sample(range(64), random.randint(0, 5))) for b in base for _ in range(25)}
