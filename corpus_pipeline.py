@@ -23,11 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate component; rows that share an id stay or go together."""
+    """One row of each near-duplicate component: one with the smallest id, or without an id if none has one."""
     limit_batches(spark)
-    found = simhash.near_duplicates(docs)
-    others = write_and_read(found.where("doc_id <> component_id").select("doc_id").distinct(), "near_duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    # Row numbers are stored, as rows that are computed again may get others.
+    rows = write_and_read(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    found = simhash.near_duplicates(rows.withColumn("_order", order), key="_order")
+    others = write_and_read(found.where("_order._row <> component_id._row").select("_order._row"), "near_duplicates")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

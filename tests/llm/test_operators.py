@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sessionlens.llm import (archives, bpe, chat, decontamination, fingerprints, pseudonyms, simhash, substrings,
                              token_counts, toxicity)
 
@@ -166,6 +167,14 @@ def test_near_duplicates_handle_odd_rows(documents, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_component_stays(spark):
+    other, unnamed = prose(200), prose(200)
+    rows = [(None, LONG), (3, LONG), (1, LONG), (1, LONG), (2, LONG), (2, other), (None, unnamed), (None, unnamed)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, LONG), (2, other), (None, unnamed)], key=str)
+
+
 def test_repeated_windows_are_removed(documents, nothing):
     rows = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
     got = {r["doc_id"]: r["deduplicated"] for r in substrings.remove_repeats(rows).collect()}
