@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import archives, bpe, decontamination, pseudonyms, simhash, substrings, token_counts, toxicity
+from sessionlens.llm import (
+    archives, bpe, collocations, decontamination, id_files, pseudonyms, simhash, substrings, token_counts, toxicity,
+    whitening,
+)
 from sessionlens.sources.tables import read_table
 from sessionlens.storage import new_output_dir
 
@@ -125,3 +128,39 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"),
         token_counts.count_tokens(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def find_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose parts rarely occur apart."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+#: Token that ends every document in the id files.
+END_ID = 2
+
+
+def archive_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents and report where each stands in the files read back."""
+    path = new_output_dir(spark, "token_ids")
+    id_files.write_ids(read_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), END_ID)
+    return id_files.read_documents(spark, path).select(
+        "doc_id", "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the leading components, one row per component, with figures on how well they fit.
+
+    ``deviation`` is null where it exceeds 64 bits, which takes millions of embeddings.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, "embedding")
+    explained = model.variances / model.total_variance if model and model.total_variance else []
+    if not len(explained):
+        return spark.createDataFrame([], f"vec_id {vectors.schema['vec_id'].dataType.simpleString()}, component int, "
+                                         "n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    shares = F.array(*[F.lit(float(x)) for x in explained])
+    return model.transform(vectors, "embedding", into="new").select(
+        "vec_id", F.col("new.deviation").try_cast("bigint").alias("deviation"),
+        F.posexplode("new.whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("i")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
