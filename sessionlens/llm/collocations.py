@@ -37,8 +37,8 @@ MOST_WORDS = 4
 #: Score of a phrase whose two parts never occur apart.
 SCALE = 1_000_000
 UNKNOWN_LANGUAGE = "und"
-#: Words that are numbered together, and bytes that are split at a time.
-BLOCK_WORDS, SLICE_BYTES = 1 << 23, 1 << 20
+#: Words that are numbered together, words whose phrases are looked up together, and bytes that are split at a time.
+BLOCK_WORDS, STRETCH_WORDS, SLICE_BYTES = 1 << 22, 1 << 18, 1 << 20
 #: Size of the tables of hash bits.
 TABLE_BITS = 24
 BORDER = b"\xff"
@@ -144,21 +144,25 @@ def _holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 class _Sequence:
-    """The words of a block that are frequent, with hashes of the phrases that start at each."""
+    """The words of a block, of which some are frequent."""
 
     def __init__(self, numbers: bytes, hashes: bytes, frequent: np.ndarray):
         self.numbers = np.frombuffer(numbers, np.uint32)
-        word_hashes = np.frombuffer(hashes, np.uint64)
-        known = _holds(frequent, word_hashes)
-        known[0] = False
-        self.inside = [known[self.numbers]]
-        self.hashes = [word_hashes[self.numbers]]
-
-    def grow(self) -> None:
-        """Make the phrases one word longer."""
-        n = len(self.hashes)
-        self.inside.append(self.inside[-1][:-1] & self.inside[0][n:])
-        self.hashes.append(self.hashes[-1][:-1] * STEP + self.hashes[0][n:])
+        self.hashes = np.frombuffer(hashes, np.uint64)
+        self.frequent = _holds(frequent, self.hashes)
+        self.frequent[0] = False
+
+    def phrases(self, most: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Stretch by stretch, for 2 to ``most`` words: where the stretch starts, that number, whether a phrase of
+        frequent words starts at each place, and its hash. Stretches overlap, so phrases of ``most`` words are whole."""
+        for start in range(0, len(self.numbers), STRETCH_WORDS):
+            words = self.numbers[start:start + STRETCH_WORDS + most - 1]
+            frequent, hashes = self.frequent[words], self.hashes[words]
+            inside, joined = frequent, hashes
+            for size in range(2, min(most, len(words)) + 1):
+                inside = inside[:-1] & frequent[size - 1:]
+                joined = joined[:-1] * STEP + hashes[size - 1:]
+                yield start, size, inside, joined
 
     def count(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """A first place and the number of occurrences of every distinct phrase of ``size`` words at these places."""
@@ -177,10 +181,10 @@ def _pair_hashes(blocks: DataFrame, frequent: np.ndarray) -> DataFrame:
         for batch in batches:
             for numbers, hashes in zip(*batch.columns, strict=True):
                 sequence = _Sequence(numbers.as_py(), hashes.as_py(), frequent)
-                if len(sequence.numbers) > 1:
-                    sequence.grow()
-                    pairs, n = np.unique(_mixed(sequence.hashes[1][sequence.inside[1]]), return_counts=True)
-                    yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(n)], names=["hash", "n"])
+                pairs = [joined[inside] for _, _, inside, joined in sequence.phrases(2)]
+                if pairs:
+                    distinct, n = np.unique(_mixed(np.concatenate(pairs)), return_counts=True)
+                    yield pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
     return blocks.select("numbers", "hashes").mapInArrow(run, "hash bigint, n bigint")
 
@@ -188,26 +192,27 @@ def _pair_hashes(blocks: DataFrame, frequent: np.ndarray) -> DataFrame:
 def _count_phrases(blocks: DataFrame, frequent: np.ndarray, wanted: np.ndarray, grown: np.ndarray | None,
                    least: int) -> DataFrame:
     """(lang, phrase, size, a) of the phrases in ``wanted``, and of those that add a word to either end of one in ``grown``."""
+    longest = 2 if grown is None else MOST_WORDS
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, words, numbers, hashes in zip(*batch.columns, strict=True):
                 sequence = _Sequence(numbers.as_py(), hashes.as_py(), frequent)
-                names = words.values
+                places: dict[int, list[np.ndarray]] = {}
                 parts = None
-                for size in range(2, MOST_WORDS + 1):
-                    if len(sequence.numbers) < size or (grown is None and size > 2):
-                        break
-                    sequence.grow()
-                    chosen = _holds(wanted, sequence.hashes[-1])
-                    if parts is not None:
+                for start, size, inside, joined in sequence.phrases(longest):
+                    chosen = _holds(wanted, joined)
+                    if size > 2:
                         chosen |= parts[:-1] | parts[1:]
                     if grown is not None:
-                        parts = _holds(grown, sequence.hashes[-1]) & sequence.inside[-1]
-                    at, n = sequence.count(np.flatnonzero(chosen & sequence.inside[-1]), size)
-                    spelled = [names.take(pa.array(sequence.numbers[at + k].astype(np.int64) - 1)) for k in range(size)]
+                        parts = _holds(grown, joined) & inside
+                    places.setdefault(size, []).append(start + np.flatnonzero((chosen & inside)[:STRETCH_WORDS]))
+                for size, found in places.items():
+                    at, n = sequence.count(np.concatenate(found), size)
+                    spelled = [words.values.take(pa.array(sequence.numbers[at + k].astype(np.int64) - 1))
+                               for k in range(size)]
                     yield pa.record_batch(
-                        [pa.array([language.as_py()] * len(at), pa.string()),
-                         pc.binary_join_element_wise(*spelled, " "),
+                        [pa.array([language.as_py()] * len(at), pa.string()), pc.binary_join_element_wise(*spelled, " "),
                          pa.array(np.full(len(at), size, np.int32)), pa.array(n)], names=["lang", "phrase", "size", "a"])
 
     found = blocks.select("lang", "words", "numbers", "hashes").mapInArrow(
@@ -215,7 +220,6 @@ def _count_phrases(blocks: DataFrame, frequent: np.ndarray, wanted: np.ndarray,
     return found.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 
-
 def _part(phrase: Column, words: Column) -> Column:
     """The first ``words`` words of a phrase, or the last ones if negative."""
     return F.call_function("substring_index", phrase, F.lit(" "), words)
