@@ -38,7 +38,7 @@ MOST_WORDS = 4
 SCALE = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 #: Words that are numbered together, words whose phrases are looked up together, and bytes that are split at a time.
-BLOCK_WORDS, STRETCH_WORDS, SLICE_BYTES = 1 << 22, 1 << 18, 1 << 20
+BLOCK_WORDS, STRETCH_WORDS, SLICE_BYTES = 1 << 21, 1 << 18, 1 << 20
 #: Size of the tables of hash bits.
 TABLE_BITS = 24
 BORDER = b"\xff"
@@ -85,15 +85,20 @@ class Block:
 
     def row(self) -> pa.RecordBatch:
         words = np.concatenate(self.parts)
-        names = [w.decode("utf-8", "replace") for w in self.numbers][1:]
         hashes = np.fromiter((word_hash(w, self.language) for w in self.numbers), np.uint64, len(self.numbers))
-        counts = np.bincount(words, minlength=len(hashes))[1:]
-        return pa.record_batch([pa.array([self.language]), pa.array([names], pa.list_(pa.string())),
-                                pa.array([counts], pa.list_(pa.int64())), pa.array([words.tobytes()]),
-                                pa.array([hashes.tobytes()])], names=["lang", "words", "counts", "numbers", "hashes"])
+        counts = np.bincount(words, minlength=len(hashes))
+        packed = [b" ".join(self.numbers), counts.tobytes(), words.tobytes(), hashes.tobytes()]
+        return pa.record_batch([pa.array([self.language]), pa.array([int(counts[1:].sum())]),
+                                *[pa.array([x], pa.binary()) for x in packed]], names=BLOCK_COLUMNS)
 
 
-BLOCK_SCHEMA = "lang string, words array<string>, counts array<bigint>, numbers binary, hashes binary"
+BLOCK_COLUMNS = ["lang", "n", "spelled", "counts", "numbers", "hashes"]
+BLOCK_SCHEMA = "lang string, n bigint, spelled binary, counts binary, numbers binary, hashes binary"
+
+
+def _spelled(words: pa.Scalar) -> pa.Array:
+    """The words by their numbers; the border is no text and spelled as an empty word."""
+    return pc.split_pattern(pa.scalar(words.as_py().removeprefix(BORDER).decode()), " ").values
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,15 +169,31 @@ class _Sequence:
                 joined = joined[:-1] * STEP + hashes[size - 1:]
                 yield start, size, inside, joined
 
-    def count(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """A first place and the number of occurrences of every distinct phrase of ``size`` words at these places."""
-        code = self.numbers[at].astype(np.int64)
-        for k in range(1, size):
-            if k > 1:
-                code = np.unique(code, return_inverse=True)[1]
-            code = code << 32 | self.numbers[at + k]
+    def count(self, at: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The word numbers and the number of occurrences of every distinct phrase of ``size`` words at these places."""
+        code = self.numbers[at].astype(np.int64) << 32 | self.numbers[at + 1]
+        if size == 2:
+            code, n = np.unique(code, return_counts=True)
+            return [code >> 32, code & (1 << 32) - 1], n
+        for k in range(2, size):
+            code = np.unique(code, return_inverse=True)[1] << 32 | self.numbers[at + k]
         _, first, n = np.unique(code, return_index=True, return_counts=True)
-        return at[first], n
+        return [self.numbers[at[first] + k] for k in range(size)], n
+
+
+def _word_counts(blocks: DataFrame) -> DataFrame:
+    """(lang, phrase, a) of every word of every block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language, spelled, counts in zip(*batch.columns, strict=True):
+                words = _spelled(spelled).slice(1)
+                counts = np.frombuffer(counts.as_py(), np.int64)[1:]
+                for i in range(0, len(words), STRETCH_WORDS):
+                    part = words.slice(i, STRETCH_WORDS)
+                    yield pa.record_batch([pa.repeat(language, len(part)), part, pa.array(counts[i:i + STRETCH_WORDS])],
+                                          names=["lang", "phrase", "a"])
+
+    return blocks.select("lang", "spelled", "counts").mapInArrow(run, "lang string, phrase string, a bigint")
 
 
 def _pair_hashes(blocks: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -196,7 +217,8 @@ def _count_phrases(blocks: DataFrame, frequent: np.ndarray, wanted: np.ndarray,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for language, words, numbers, hashes in zip(*batch.columns, strict=True):
+            for language, spelled, numbers, hashes in zip(*batch.columns, strict=True):
+                words = _spelled(spelled)
                 sequence = _Sequence(numbers.as_py(), hashes.as_py(), frequent)
                 places: dict[int, list[np.ndarray]] = {}
                 parts = None
@@ -208,14 +230,12 @@ def _count_phrases(blocks: DataFrame, frequent: np.ndarray, wanted: np.ndarray,
                         parts = _holds(grown, joined) & inside
                     places.setdefault(size, []).append(start + np.flatnonzero((chosen & inside)[:STRETCH_WORDS]))
                 for size, found in places.items():
-                    at, n = sequence.count(np.concatenate(found), size)
-                    spelled = [words.values.take(pa.array(sequence.numbers[at + k].astype(np.int64) - 1))
-                               for k in range(size)]
-                    yield pa.record_batch(
-                        [pa.array([language.as_py()] * len(at), pa.string()), pc.binary_join_element_wise(*spelled, " "),
-                         pa.array(np.full(len(at), size, np.int32)), pa.array(n)], names=["lang", "phrase", "size", "a"])
-
-    found = blocks.select("lang", "words", "numbers", "hashes").mapInArrow(
+                    phrases, n = sequence.count(np.concatenate(found), size)
+                    named = pc.binary_join_element_wise(*[words.take(pa.array(x)) for x in phrases], " ")
+                    yield pa.record_batch([pa.repeat(language, len(n)), named, pa.array(np.full(len(n), size, np.int32)),
+                                           pa.array(n)], names=["lang", "phrase", "size", "a"])
+
+    found = blocks.select("lang", "spelled", "numbers", "hashes").mapInArrow(
         run, "lang string, phrase string, size int, a bigint")
     return found.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
@@ -276,11 +296,9 @@ def find_collocations(documents: DataFrame, text: str = "text", language: str =
     texts = documents.where(F.col(text).isNotNull()).select(
         F.coalesce(language, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
     blocks = write_and_read(texts.mapInArrow(_read_blocks, BLOCK_SCHEMA), "word_blocks")
-    totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda x, y: x + y)).alias("n"))
-    words = write_and_read(
-        blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
-        .groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("a")).where(F.col("a") >= least),
-        "frequent_words")
+    totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    words = write_and_read(_word_counts(blocks).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+                           .where(F.col("a") >= least), "frequent_words")
 
     def table(phrases: DataFrame) -> np.ndarray:
         return bit_table(phrases.select(phrase_hash(F.col("phrase"), F.col("lang")).alias("hash")))
