@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import time
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes, RandomForestClassifier,
 )
@@ -119,3 +120,14 @@ def score(fitted, rows: DataFrame, model: str) -> DataFrame:
     if model == "lr":
         scored = scored.withColumn("probability_1", vector_to_array("probability")[1])
     return scored
+
+
+def save_model(fitted, path: str, features: list[str] = FEATURES) -> None:
+    """Save a fitted model together with the order of its features; an existing path is an error."""
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
+    PipelineModel([assembler, fitted]).save(path)
+
+
+def score_saved(path: str, rows: DataFrame, model: str) -> DataFrame:
+    """As ``score``, with the model saved at ``path`` and the features in columns of their own."""
+    return score(PipelineModel.load(path), rows, model)

@@ -46,3 +46,21 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list, name: str
         .withColumn(name, (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).cast("long"))
         .drop("_range", "_row", "_first_row", "_before")
     )
+
+
+def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: list[str]) -> DataFrame:
+    """Add ``<name>_upto`` for every column of ``sums``: its total over the group's rows up to and with this one.
+
+    ``group_cols`` plus ``order_cols`` must order the rows totally. As for
+    ``positions``, a group is spread over ranges; only each range's totals per
+    group are carried on.
+    """
+    keys = group_cols + order_cols
+    ranged = cut_lineage(df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_range", *group_cols).agg(*[F.sum(c).alias(c) for c in sums]).select(
+        "_range", *group_cols, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c in sums])
+    inside = Window.partitionBy("_range", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    here = ranged.withColumns({f"_{c}_here": F.sum(c).over(inside) for c in sums})
+    return here.join(before, ["_range", *group_cols]).select(
+        *df.columns, *[(F.col(f"_{c}_before") + F.col(f"_{c}_here")).alias(f"{c}_upto") for c in sums])

@@ -36,6 +36,23 @@ def usable_training_rows(sessions: DataFrame, key_cols: list[str], features: lis
     return sessions.dropDuplicates(key_cols).where(ok)
 
 
+# Equal rows that one task writes out.
+EQUAL_ROWS = 65536
+
+
+def number_equal_rows(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which numbers equal rows from 1: a stable key for rows that have none.
+
+    Equal rows are counted and written out again, so it doesn't matter where
+    each stood, and a row with very many copies is spread over tasks.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    parts = counted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / EQUAL_ROWS))))
+    first = F.col("_part") * EQUAL_ROWS + 1
+    last = F.least("_n", first + EQUAL_ROWS - 1)
+    return parts.repartition(*df.columns, "_part").select(*df.columns, F.explode(F.sequence(first, last)).alias(name))
+
+
 def with_uniform(df: DataFrame, seed, salt: str, key_cols: list[str], name: str) -> DataFrame:
     return df.withColumn(name, keyed_uniform(seed, salt, *[F.col(k) for k in key_cols]))
 
@@ -48,7 +65,8 @@ def count_classes(df: DataFrame, label: str = "anomaly") -> tuple[int, int]:
     return int(row["normals"]), int(row["anomalies"])
 
 
-def _require_both(normals: int, anomalies: int) -> None:
+def require_both(normals: int, anomalies: int) -> None:
+    """Raise unless both classes have rows."""
     if normals == 0 or anomalies == 0:
         raise EmptyClassError(
             f"cannot balance classes: {normals} normal and {anomalies} anomalous rows; both must be present"
@@ -58,7 +76,7 @@ def _require_both(normals: int, anomalies: int) -> None:
 def undersample(df: DataFrame, key_cols: list[str], seed=42, label: str = "anomaly") -> DataFrame:
     """Keep every anomaly and each normal row with u('balance') < min(1, anomalies / normals)."""
     normals, anomalies = count_classes(df, label)
-    _require_both(normals, anomalies)
+    require_both(normals, anomalies)
     fraction = min(1.0, anomalies / normals)
     u = keyed_uniform(seed, BALANCE_SALT, *[F.col(k) for k in key_cols])
     return df.where((F.col(label) == 1) | ((F.col(label) == 0) & (u < F.lit(fraction))))
@@ -99,7 +117,7 @@ def smallest_rows(df: DataFrame, u: Column, key_cols: list[str], k: int, n: int
 def undersample_exact(df: DataFrame, key_cols: list[str], seed=42, label: str = "anomaly") -> DataFrame:
     """Every anomaly and the k = anomalies normal rows with the smallest (u('balance'), key)."""
     normals, anomalies = count_classes(df, label)
-    _require_both(normals, anomalies)
+    require_both(normals, anomalies)
     u = keyed_uniform(seed, BALANCE_SALT, *[F.col(k) for k in key_cols])
     normal_rows = df.where(F.col(label) == 0)
     keep_normal = smallest_rows(normal_rows, u, key_cols, anomalies, normals)

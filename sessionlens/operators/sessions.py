@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionlens.functions.clock import request_seconds
 from sessionlens.operators.ranking import positions
-from sessionlens.operators.requests import valid_requests
+from sessionlens.operators.requests import LINE_KEY, is_valid_request, valid_requests
 from sessionlens.schemas import FEATURES, SESSION_GAP_SECONDS, SESSION_KEYS
 from sessionlens.storage import cut_lineage
 
@@ -159,6 +160,20 @@ def sessionize_requests(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) ->
     )
 
 
+def requests_of_sessions(requests: DataFrame, sessions: DataFrame, columns: list[str],
+                         gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Every request of the given sessions of these requests, with the sessions' other columns.
+
+    ``sessions`` has SESSION_KEYS. The seconds of those sessions are found
+    first, so that only their requests carry ``columns`` through a shuffle.
+    """
+    wanted = session_seconds(requests, gap).select(*FILE_CLIENT, "sec", "session_seq").join(
+        sessions.withColumnRenamed("user_ip", "c_ip"), [*FILE_CLIENT, "session_seq"])
+    rows = requests.where(is_valid_request()).select(
+        *LINE_KEY, "c_ip", request_seconds(F.col("date"), F.col("time")).alias("sec"), *columns)
+    return rows.join(wanted, [*FILE_CLIENT, "sec"]).distinct().withColumnRenamed("c_ip", "user_ip")
+
+
 def _summarise(rows: DataFrame, scope: list[str], clicks: Column, latency: Column, *more: Column) -> DataFrame:
     """One row per session with its request count, latency, first second and length, and ``more`` aggregates."""
     return (

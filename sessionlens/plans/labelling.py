@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from sessionlens import storage
 from sessionlens.operators import outliers as ol
+from sessionlens.operators.drift import feature_drift
 from sessionlens.operators import quantiles as qt
 from sessionlens.operators import sessions as ss
 from sessionlens.operators import requests as rq
 from sessionlens.plans.preprocessing import CLIENT_SESSIONS_SQL, client_sessions, read_session_table, write_parquet
 from sessionlens.plans.sql_common import (
-    DISTINCT_LABELLED_CTE, SESSION_FEATURES_CTE, nan_sql, quartiles_cte, votes_sql,
+    DISTINCT_LABELLED_CTE, SESSION_FEATURES_CTE, SESSIONIZED_CTE, nan_sql, quartiles_cte, votes_sql,
 )
-from sessionlens.schemas import FEATURES, SESSION_SCHEMA, VOTING_FEATURES
+from sessionlens.schemas import FEATURES, SESSION_KEYS, SESSION_SCHEMA, VOTING_FEATURES
 from sessionlens.sources import tables
 
 
@@ -215,3 +216,52 @@ def client_session_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLIENT_SESSION_LABELS_SQL = ("with cs as (" + CLIENT_SESSIONS_SQL + ")" + quartiles_cte(VOTING_FEATURES, "cs", "user_ip")
                              + ",\nv as (select *, " + votes_sql(VOTING_FEATURES, "cs") + " as votes from cs)"
                              + "\nselect *, (votes >= 4)::int as anomaly from v")
+
+
+def session_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the features of the sessions now in the logs have moved from the labelled table, to tell when to refit."""
+    return feature_drift(distinct_sessions(spark, tables_dir), ss.session_features(tables.requests(spark, tables_dir)))
+
+
+def _feature_values_sql(source: str, side: int) -> str:
+    return " union all ".join(f"select '{f}' as feature, cast({f} as double) as value, {side} as side from {source}"
+                              for f in FEATURES)
+
+
+SESSION_FEATURE_DRIFT_SQL = ("with " + DISTINCT_LABELLED_CTE + ",\n" + SESSION_FEATURES_CTE.strip() + f""",
+v as (select * from ({_feature_values_sql("ls", 0)} union all {_feature_values_sql("sessions", 1)})
+      where value is not null and not {nan_sql("value")}),
+t as (select feature, count(*) filter (where side = 0) as n_reference, count(*) filter (where side = 1) as n_new,
+        avg(value) filter (where side = 0) as mean_reference, avg(value) filter (where side = 1) as mean_new
+      from v group by feature),
+c as (select feature, value, count(*) filter (where side = 0) as a, count(*) filter (where side = 1) as b
+      from v group by feature, value),
+r as (select feature, sum(a) over w as a, sum(b) over w as b from c window w as (partition by feature order by value))
+select feature, n_reference, n_new, mean_reference, mean_new,
+  max(abs(a / nullif(n_reference, 0) - b / nullif(n_new, 0))) as drift
+from r join t using (feature) group by all
+""")
+
+
+REQUEST_DETAILS = ["cs_method", "cs_uri_stem", "cs_uri_query", "cs_username", "cs_user_agent", "cs_referer",
+                   "sc_status", "time_taken"]
+
+
+def anomalous_session_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request of every unusual session, to see what these visitors did."""
+    req = tables.requests(spark, tables_dir)
+    sessions = storage.write_and_read(ss.session_features(req), "sessions")
+    labelled = ol.label_sessions(sessions, ol.fit_bounds(sessions))
+    unusual = labelled.where(F.col("anomaly") == 1).select(*SESSION_KEYS, "votes")
+    return ss.requests_of_sessions(req, unusual, REQUEST_DETAILS).select(
+        "source_file", "line_no", "user_ip", "session_seq", "votes", "sec", *REQUEST_DETAILS)
+
+
+ANOMALOUS_SESSION_REQUESTS_SQL = ("with lab as (" + LOGS_TO_LABELLED_SESSIONS_SQL + "),\n" + SESSIONIZED_CTE.strip() + """,
+d as (select distinct on (source_file, line_no) * from requests)
+select q.source_file, q.line_no, q.c_ip as user_ip, q.session_seq::bigint as session_seq, votes, sec, """
+                                  + ", ".join(f"d.{c}" for c in REQUEST_DETAILS) + """
+from seq q join lab on lab.source_file = q.source_file and lab.user_ip = q.c_ip and lab.session_seq = q.session_seq
+  join d on d.source_file = q.source_file and d.line_no = q.line_no
+where lab.anomaly = 1
+""")

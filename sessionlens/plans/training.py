@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +17,13 @@ from sessionlens import storage
 from sessionlens.operators import evaluation as ev
 from sessionlens.operators import models as md
 from sessionlens.operators import sampling as sp
+from sessionlens.operators import sessions as ss
 from sessionlens.operators.runs import validate_run_requests as validate_runs
 from sessionlens.plans.preprocessing import write_parquet
 from sessionlens.plans.sql_common import DISTINCT_LABELLED_CTE, nan_sql
-from sessionlens.functions.hashing import keyed_uniform_sql
-from sessionlens.schemas import FEATURES
+from sessionlens.functions.hashing import BALANCE_SALT, keyed_uniform, keyed_uniform_sql
+from sessionlens.schemas import FEATURES, SESSION_KEYS
+from sessionlens.sources import delimited as dl
 from sessionlens.sources import tables
 
 KEY = ["session_key"]
@@ -206,6 +209,11 @@ def experiment(rows: DataFrame, key_cols: list[str], models: list[str], seed: in
     """Balance, split and train each model on the same split; one report dict per model."""
     split = sp.balanced_split(rows, key_cols, seed, ratio, exact)
     assembled = md.prepare(md.assemble(split.select(*key_cols, *FEATURES, "anomaly", "split")))
+    return compare_models(assembled, models, seed, svm_max_iter)
+
+
+def compare_models(assembled: DataFrame, models: list[str], seed: int = 42, svm_max_iter: int = 100) -> list[dict]:
+    """Train and evaluate each model on prepared rows with ``features``, ``label`` and ``split``; frees the rows."""
     counts = assembled.agg(F.count_if(F.col("split") == "train").alias("tr"),
                            F.count_if(F.col("split") == "test").alias("te")).first()
     train = assembled.where(F.col("split") == "train")
@@ -292,3 +300,70 @@ def train_evaluate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = storage.new_output_dir(spark, "train_evaluate_runs")
     write_parquet(report, out)
     return spark.read.parquet(out).select("request_id", "model", *[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
+
+
+def train_from_file(spark: SparkSession, path: str, model: str = "svm", seed: int = 42,
+                    ratio: float = 0.8) -> DataFrame:
+    """Balance, split, train and evaluate on a headerless delimited file of any width; writes the run report.
+
+    The file needs no key: a line and its number among equal lines stand for
+    one, so the order of lines doesn't matter. Lines with a missing or
+    non-numeric value or a label other than 0 and 1 are set aside.
+    """
+    lines = dl.read_keyless_lines(spark, path)
+    rows = storage.write_and_read(sp.number_equal_rows(lines, "copy"), "training_lines")
+    totals = rows.agg(F.count("*").alias("lines"), F.max(F.size("features")).alias("features")).first()
+    key = ["line", "copy"]
+    split = sp.balanced_split(rows.where(F.col("label").isin(0, 1)), key, seed, ratio, label="label")
+    (r,) = compare_models(md.prepare(split.select(array_to_vector("features").alias("features"), "label", "split")),
+                          [model], seed)
+    r.update(lines=totals["lines"], features=totals["features"])
+    return storage.write_and_read(_report_frame(spark, [r], [("features", "int"), ("lines", "long")]), "file_report")
+
+
+def train_scorer(spark: SparkSession, tables_dir: str, path: str, seed: int = 42, ratio: float = 0.8) -> None:
+    """Fit the default classifier on the balanced training rows and save it at ``path``."""
+    split = sp.balanced_split(training_rows(spark, tables_dir), KEY, seed, ratio)
+    train = md.prepare(md.assemble(split.where(F.col("split") == "train").select(*KEY, *FEATURES, "anomaly")))
+    fitted, _ = md.fit(train, "svm", seed)
+    train.unpersist()
+    md.save_model(fitted, path)
+
+
+def score_sessions(requests: DataFrame, path: str) -> DataFrame:
+    """Every session of the requests with the margin and prediction of the model saved at ``path``."""
+    scored = md.score_saved(path, ss.session_features(requests), "svm")
+    return scored.select(*SESSION_KEYS, *FEATURES, "margin", "prediction")
+
+
+def score_new_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the default classifier once, save it, and score all sessions in the logs with the saved model."""
+    path = storage.new_output_dir(spark, "session_scorer")
+    train_scorer(spark, tables_dir, path)
+    return storage.write_and_read(score_sessions(tables.requests(spark, tables_dir), path), "scored_sessions")
+
+
+FOLDS = 5
+
+
+def cross_validate_real_mix(spark: SparkSession, tables_dir: str, model: str = "svm", seed: int = 42) -> DataFrame:
+    """Quality on the real share of anomalies: each fold is scored whole by a model of the balanced other folds."""
+    fold = F.floor(keyed_uniform(seed, "fold", *map(F.col, KEY)) * FOLDS).cast("int")
+    balance = keyed_uniform(seed, BALANCE_SALT, *map(F.col, KEY))
+    rows = md.prepare(md.assemble(training_rows(spark, tables_dir).select(
+        *KEY, *FEATURES, "anomaly", fold.alias("fold"), balance.alias("u"))))
+    classes = {r["fold"]: (r["normals"], r["anomalies"]) for r in rows.groupBy("fold").agg(
+        F.count_if(F.col("label") == 0).alias("normals"), F.count_if(F.col("label") == 1).alias("anomalies")).collect()}
+    reports = []
+    for k in sorted(classes):
+        normals, anomalies = (sum(n[i] for f, n in classes.items() if f != k) for i in (0, 1))
+        sp.require_both(normals, anomalies)
+        kept = (F.col("label") == 1) | (F.col("u") < min(1.0, anomalies / normals))
+        train = rows.where((F.col("fold") != k) & kept)
+        fitted, _ = md.fit(train, model, seed)
+        _, cm, _ = evaluate(fitted, rows.where(F.col("fold") == k), model)
+        reports.append({**cm, "fold": k, "n_train": train.count(), "n_test": sum(classes[k]), "anomalies": classes[k][1]})
+    rows.unpersist()
+    return _report_frame(spark, reports, [("fold", "int"), ("anomalies", "long")]).select(
+        "fold", "n_train", "n_test", "anomalies", "tp", "fn", "fp", "tn", "accuracy", "precision", "recall", "f1_anomaly",
+        "f1_weighted")

@@ -185,3 +185,25 @@ def read_features_fixed(spark: SparkSession, path: str) -> DataFrame:
         F.array(*[F.col(f"f{i}").cast("double") for i in range(FIXED_FIELDS - 1)]).alias("features"),
         F.col(f"f{FIXED_FIELDS - 1}").cast("double").alias("label"),
     )
+
+
+def read_keyless_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line, features, label) of a headerless file of any width; the last column is the label.
+
+    The width is that of most lines. Features are doubles; they are null, as
+    is the label, for lines of another width or with an empty or non-numeric
+    field. A missing path is a clear error.
+    """
+    try:
+        lines = spark.read.text(path).select(F.col("value").alias("line"))
+    except AnalysisException as err:
+        raise FileNotFoundError(f"training file not found: {path}") from err
+    fields = F.split("line", ",", -1)
+    common = lines.groupBy(F.size(fields).alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    width = common["width"] if common else 0
+    if width < 2:
+        raise ValueError(f"training file {path} needs at least one feature and a label")
+    numbers = F.transform(fields, lambda x: F.when(x.rlike(DECIMAL_PATTERN), x.try_cast("double")))
+    complete = (F.size(fields) == width) & F.forall(numbers, lambda x: x.isNotNull())
+    return lines.select("line", F.when(complete, F.slice(numbers, 1, width - 1)).alias("features"),
+                        F.when(complete, F.get(numbers, F.lit(width - 1))).alias("label"))
