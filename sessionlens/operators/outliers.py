@@ -89,6 +89,22 @@ def fit_bounds(sessions: DataFrame, features: list[str] = VOTING_FEATURES, k: fl
     with the fences as literals.
     """
     quart, source = fit_quartiles(sessions, features, approx, accuracy)
+    bounds = _find_bounds(quart, source, features, k)
+    if not approx:
+        source.unpersist()
+    return bounds
+
+
+def fit_bounds_of_counts(counts: DataFrame, features: list[str] = VOTING_FEATURES, k: float = WHISKER_K) -> list[Bounds]:
+    """As ``fit_bounds``, from the sessions' ``value_counts``."""
+    counts = counts.persist()
+    found = {f: (n, q[0.25], q[0.75]) for f, (n, q) in exact_quantiles(counts, [0.25, 0.75]).items()}
+    bounds = _find_bounds({f: found.get(f, (0, None, None)) for f in features}, counts, features, k)
+    counts.unpersist()
+    return bounds
+
+
+def _find_bounds(quart: dict, source: DataFrame, features: list[str], k: float) -> list[Bounds]:
     fences = {f: _fences(*quart[f], k) for f in features}
     lo_fence = F.lit(None).cast("double")
     hi_fence = F.lit(None).cast("double")
@@ -104,8 +120,6 @@ def fit_bounds(sessions: DataFrame, features: list[str] = VOTING_FEATURES, k: fl
             F.max(F.when(F.col("value") <= hi_fence, F.col("value"))).alias("hi_in"),
         ).collect()
     }
-    if not approx:
-        source.unpersist()
     out = []
     for f in features:
         n, q1, q3 = quart[f]

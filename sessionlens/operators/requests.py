@@ -181,9 +181,9 @@ def hourly_load_rows(requests: DataFrame) -> DataFrame:
 
 
 def hourly_load_aggregates() -> list[Column]:
+    """The load of an hour but for its distinct clients."""
     return [
         F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("c_ip").alias("clients"),
         F.count_if(F.col("sc_status") >= 500).alias("errors"),
         F.sum("time_taken").cast("long").alias("latency_sum"),
         F.max("time_taken").alias("latency_max"),
@@ -195,4 +195,6 @@ def hourly_request_load(requests: DataFrame) -> DataFrame:
     rows = dedupe_requests(
         requests.select(*LINE_KEY, "date", "time", "s_ip", "c_ip", "sc_status", "time_taken")
     )
-    return hourly_load_rows(rows).groupBy("s_ip", "hour").agg(*hourly_load_aggregates())
+    requests, *others = hourly_load_aggregates()
+    return hourly_load_rows(rows).groupBy("s_ip", "hour").agg(
+        requests, F.count_distinct("c_ip").alias("clients"), *others)

@@ -194,6 +194,28 @@ def _summarise_requests(valid: DataFrame, seconds: DataFrame, scope: list[str],
                       F.count_distinct("cs_uri_stem").alias("unique_pages"), *more)
 
 
+def count_session_pages(requests: DataFrame, sessions: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Known sessions, with bounds, clicks and latency, completed from their requests to all six features.
+
+    Any stretch of ``gap`` seconds holds requests of one session of a client at
+    most, so stretches join requests to their session without a range join.
+    """
+    def stretch(sec: str) -> Column:
+        return F.floor(F.col(sec) / gap)
+
+    scope = [*FILE_CLIENT, "_stretch"]
+    spans = sessions.select(*FILE_CLIENT, "first_sec",
+                            F.explode(F.sequence(stretch("first_sec"), stretch("last_sec"))).alias("_stretch"))
+    valid = valid_requests(requests, ["cs_uri_stem"]).withColumn("_stretch", stretch("sec"))
+    pages = valid.join(spans, scope).groupBy(*FILE_CLIENT, "first_sec").agg(
+        F.count_distinct("cs_uri_stem").alias("unique_pages"))
+    length = F.col("last_sec") - F.col("first_sec")
+    return sessions.join(pages, [*FILE_CLIENT, "first_sec"]).select(
+        "source_file", F.col("c_ip").alias("user_ip"), "first_sec", "clicks",
+        (F.col("total_time_taken") / F.col("clicks")).alias("avg_time_taken"), "total_time_taken", "unique_pages",
+        (length / F.col("clicks")).alias("avg_time_per_page"), length.alias("session_time"))
+
+
 def session_totals(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """The session features that need no pages: all of ``session_features`` but ``unique_pages``."""
     totals = _summarise(session_seconds(requests, gap), FILE_CLIENT, F.sum("requests"), F.sum("latency"))

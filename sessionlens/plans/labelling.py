@@ -163,7 +163,7 @@ def logs_to_labelled_sessions(spark: SparkSession, tables_dir: str) -> DataFrame
     req = tables.requests(spark, tables_dir)
     root = storage.new_output_dir(spark, "logs_to_labelled_sessions")
     write_parquet(rq.invalid_requests(req), f"{root}/quarantine")
-    write_parquet(tables.with_file_id(ss.session_features(req)), f"{root}/sessions", ["file_id"])
+    write_parquet(tables.by_source_file(ss.session_features(req)), f"{root}/sessions", ["file_id"])
     sessions = read_session_table(spark, f"{root}/sessions")
     bounds = ol.fit_bounds(sessions)
     write_parquet(ol.bounds_frame(bounds, spark), f"{root}/bounds")

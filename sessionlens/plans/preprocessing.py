@@ -122,7 +122,7 @@ def logs_to_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = _requests(spark, tables_dir)
     root = storage.new_output_dir(spark, "logs_to_sessions")
     write_parquet(rq.invalid_requests(req), f"{root}/quarantine")
-    write_parquet(tables.with_file_id(ss.session_features(req)), f"{root}/sessions", ["file_id"])
+    write_parquet(tables.by_source_file(ss.session_features(req)), f"{root}/sessions", ["file_id"])
     return read_session_table(spark, f"{root}/sessions")
 
 

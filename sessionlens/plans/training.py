@@ -7,6 +7,7 @@ are keyed on session_key, so the same seed gives the same rows anywhere.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.ml.functions import array_to_vector
@@ -38,6 +39,12 @@ def training_rows(spark: SparkSession, tables_dir: str, table: str = "labelled_s
     return sp.usable_training_rows(tables.read_table(spark, tables_dir, table), KEY)
 
 
+def stored_training_rows(spark: SparkSession, tables_dir: str, table: str = "labelled_sessions") -> DataFrame:
+    """The training rows, written once for jobs that run over them many times."""
+    rows = training_rows(spark, tables_dir, table).select(*KEY, *FEATURES, "anomaly")
+    return storage.write_and_read(rows, "training_rows")
+
+
 TRAINING_ROWS_CTE = DISTINCT_LABELLED_CTE + """,
 tr as (select * from ls where anomaly in (0, 1) and """ + " and ".join(
     f"{f} is not null and not {nan_sql(f)}" for f in FEATURES
@@ -251,7 +258,7 @@ def compare_algorithms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_sweep(spark: SparkSession, tables_dir: str, model: str = "svm") -> DataFrame:
     """One model over seeds 1 to 10: counts, accuracy and weighted F1 per seed."""
-    rows = training_rows(spark, tables_dir)
+    rows = stored_training_rows(spark, tables_dir)
     reports = []
     for seed in range(1, 11):
         (r,) = experiment(rows, KEY, [model], seed, 0.8)
@@ -264,7 +271,7 @@ def seed_sweep(spark: SparkSession, tables_dir: str, model: str = "svm") -> Data
 
 def ratio_sweep(spark: SparkSession, tables_dir: str, model: str = "dt") -> DataFrame:
     """The decision tree at training shares 0.5 to 0.9: sizes, accuracy and weighted F1."""
-    rows = training_rows(spark, tables_dir)
+    rows = stored_training_rows(spark, tables_dir)
     reports = []
     for ratio in [0.5, 0.6, 0.7, 0.8, 0.9]:
         (r,) = experiment(rows, KEY, [model], 42, ratio)
@@ -285,21 +292,32 @@ def train_evaluate_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_evaluate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each accepted run request trained and evaluated; one report row per run, written."""
+    """Each accepted run request trained and evaluated; one report row per run, written.
+
+    A run whose table is missing has no row; its error names the table, in the
+    log and in the ``errors`` table beside the report.
+    """
     runs = validate_runs(tables.run_requests(spark, tables_dir)).where("accepted").collect()
-    reports = []
-    cache: dict = {}
+    reports, errors = [], []
+    stored: dict = {}
     for run in sorted(runs, key=lambda r: r["request_id"]):
         table = run["input_table"] or "labelled_sessions"
-        if table not in cache:
-            cache[table] = training_rows(spark, tables_dir, table)
-        (r,) = experiment(cache[table], KEY, [run["model"]], int(run["seed"]), float(run["ratio"]))
+        if table not in stored:
+            found = storage.exists(spark, tables.table_path(tables_dir, table))
+            stored[table] = stored_training_rows(spark, tables_dir, table) if found else None
+        if stored[table] is None:
+            errors.append((run["request_id"], f"training table {table} is missing"))
+            logging.getLogger(__name__).error("run %s: %s", *errors[-1])
+            continue
+        (r,) = experiment(stored[table], KEY, [run["model"]], int(run["seed"]), float(run["ratio"]))
         r["request_id"] = run["request_id"]
         reports.append(r)
     report = _report_frame(spark, reports, [("request_id", "long"), ("model", "string")])
     out = storage.new_output_dir(spark, "train_evaluate_runs")
-    write_parquet(report, out)
-    return spark.read.parquet(out).select("request_id", "model", *[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
+    write_parquet(spark.createDataFrame(errors, "request_id long, error string"), f"{out}/errors")
+    write_parquet(report, f"{out}/report")
+    return spark.read.parquet(f"{out}/report").select(
+        "request_id", "model", *[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
 
 
 def train_from_file(spark: SparkSession, path: str, model: str = "svm", seed: int = 42,

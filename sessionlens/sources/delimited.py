@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from sessionlens.schemas import FEATURES, SESSION_SCHEMA, TRAINING_SCHEMA
 from sessionlens.sources.logs import DECIMAL_PATTERN
-from sessionlens.sources.tables import with_file_id
+from sessionlens.sources.tables import by_source_file
 
 WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
@@ -57,7 +57,7 @@ def write_sessions(sessions: DataFrame, path: str) -> str:
 
     Re-writing replaces only the folders of the files present in ``sessions``.
     """
-    rows = with_file_id(sessions.select(*[f.name for f in SESSION_SCHEMA.fields]))
+    rows = by_source_file(sessions.select(*[f.name for f in SESSION_SCHEMA.fields]))
     return write_csv(rows, path, True, ["file_id"], overwrite_partitions=True)
 
 

@@ -38,3 +38,17 @@ def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_file_id(df: DataFrame) -> DataFrame:
     """Add ``file_id``, which names the folder of a source file's rows: a digest, as full paths can exceed a name's length."""
     return df.withColumn("file_id", F.sha2(F.col("source_file").cast("binary"), 256))
+
+
+# Files that the rows of one source file are written to at most.
+FILES_PER_SOURCE = 8
+
+
+def by_source_file(df: DataFrame) -> DataFrame:
+    """Rows with ``file_id``, dealt out so that a writer puts few files into each source file's folder.
+
+    A large source file is still written by several tasks.
+    """
+    rows = with_file_id(df)
+    part = F.pmod(F.xxhash64(*[c for c, kind in rows.dtypes if not kind.startswith("map")]), F.lit(FILES_PER_SOURCE))
+    return rows.repartition(F.col("file_id"), part)

@@ -35,28 +35,39 @@ def test_strict_cast_rejects_the_job(spark, sf001):
         fl.cast_numeric_strict(spark, sf001)
 
 
-def test_read_log_files_numbers_lines(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    os.makedirs(os.path.join(folder, "a", "b"))
-    # Made-up log text for the test, including a directive repeated mid-file.
-    text_one = "#Fields: x\n" + "".join(f"line {i}\n" for i in range(2, 3001)) + "#Software: y\nlast\n"
-    with open(os.path.join(folder, "a", "u.log"), "w") as fh:
-        fh.write(text_one)
-    with open(os.path.join(folder, "a", "b", "u.log"), "w") as fh:
-        fh.write("#x\r\nonly\r\n")
+def _write(folder, texts):
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+
+
+def test_read_log_files_numbers_lines(spark, tmp_path):
+    """Made-up log text, in files large enough to be split and with odd names."""
+    long = [f"line {i}" for i in range(1, 3001)] + ["#Software: y", "last"]
+    texts = {"a/u.log": "\n".join(long) + "\n", "a/b/u.log": "#x\r\nonly\rone\r\n", "a b/50%+ü.txt": "\n\nthird",
+             "empty": ""}
+    _write(str(tmp_path / "logs"), texts)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        rows = logs.read_log_files(spark, folder).collect()
+        rows = logs.read_log_files(spark, str(tmp_path / "logs")).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     by_file = {}
-    for r in rows:
-        by_file.setdefault(r["source_file"].split(folder)[-1], []).append((r["line_no"], r["line"]))
-    one = sorted(by_file["/a/u.log"])
-    assert [n for n, _ in one] == list(range(1, 3003))
-    assert one[1] == (2, "line 2") and one[-1] == (3002, "last")
-    two = sorted(by_file["/a/b/u.log"])
-    assert two == [(1, "#x"), (2, "only")]
+    for r in sorted(rows):
+        by_file.setdefault(r["source_file"], []).append((r["line_no"], r["line"]))
+    assert by_file == {"a/u.log": list(enumerate(long, 1)), "a/b/u.log": [(1, "#x\r"), (2, "only\rone\r")],
+                       "a b/50%+ü.txt": [(1, ""), (2, ""), (3, "third")]}
+
+
+def test_parse_log_files_keeps_files_apart(spark, tmp_path):
+    """Made-up requests in two files of one name, and a file with only directives."""
+    line = "2026-03-02 10:00:00 10.0.0.1 GET /{} - 443 - 10.1.1.1 agent - 200 0 0 15"
+    _write(str(tmp_path / "logs"), {"a/u.log": f"#Fields: x\n{line.format('a')}\r\nshort\n", "none.log": "#x\n",
+                                    "b/u.log": f"\n{line.format('b')}\n"})
+    rows = fl.parse_log_files(spark, str(tmp_path / "logs"))
+    assert sorted((r["source_file"], r["line_no"], r["cs_uri_stem"], r["time_taken"]) for r in rows.collect()) == [
+        ("a/u.log", 2, "/a", 15), ("b/u.log", 2, "/b", 15)]
 
 
 def test_read_features_inferred_missing_path(spark):

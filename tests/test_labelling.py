@@ -18,6 +18,7 @@ CASES = [
     (lb.stored_label_agreement, lb.STORED_LABEL_AGREEMENT_SQL, ["stored", "recomputed"]),
     (lb.logs_to_labelled_sessions, lb.LOGS_TO_LABELLED_SESSIONS_SQL, ["source_file", "user_ip", "session_seq"]),
     (lb.label_new_sessions, lb.LABEL_NEW_SESSIONS_SQL, ["source_file", "user_ip", "session_seq"]),
+    (lb.anomalous_session_requests, lb.ANOMALOUS_SESSION_REQUESTS_SQL, ["source_file", "line_no"]),
     (lb.client_session_labels, lb.CLIENT_SESSION_LABELS_SQL, ["user_ip", "session_seq"]),
 ]
 
@@ -105,3 +106,10 @@ def test_bucketed_ranking_agrees_with_direct(spark, sf001, monkeypatch):
     monkeypatch.setattr(quantiles, "BUCKET_VALUES", 1000)
     bucketed = ol.fit_bounds(sessions)
     assert direct == bucketed
+
+
+def test_unusual_sessions_have_a_request_per_click(spark, sf001):
+    rows = lb.anomalous_session_requests(spark, sf001).groupBy("source_file", "user_ip", "session_seq").agg(
+        F.count("*").alias("clicks"), F.sum("time_taken").alias("total_time_taken"))
+    sessions = lb.logs_to_labelled_sessions(spark, sf001).where("anomaly = 1").select(*rows.columns)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, sessions.collect()))

@@ -1,5 +1,8 @@
 """Prediction, run and profile reports against their reference SQL."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ CASES = [
     (rp.prediction_metrics, rp.PREDICTION_METRICS_SQL, ["run_id"]),
     (rp.round_metrics, rp.ROUND_METRICS_SQL, ["run_id"]),
     (rp.conflicting_predictions, rp.CONFLICTING_PREDICTIONS_SQL, ["run_id", "session_key"]),
+    (rp.best_run_thresholds, rp.BEST_RUN_THRESHOLDS_SQL, ["run_id"]),
     (rp.validate_run_requests, rp.VALIDATE_RUN_REQUESTS_SQL, ["request_id"]),
     (rp.metrics_by_framework, rp.METRICS_BY_FRAMEWORK_SQL, ["framework", "model"]),
     (rp.class_counts, rp.CLASS_COUNTS_SQL, None),
@@ -49,3 +53,28 @@ def test_run_without_usable_classes_keeps_its_row(spark):
 def test_trailing_line_break_is_no_clock_text(spark):
     df = spark.createDataFrame([("7:5:3",), ("7:5:3\n",)], "time string")
     assert [r[0] for r in df.select(clock.seconds_of_day(F.col("time"))).collect()] == [25503, None]
+
+
+def test_thresholds_match_all_pairs(spark):
+    """Made-up scores with many ties, a run of one class, and rows that count nowhere."""
+    draw = random.Random(4)
+    rows = {(run, key, draw.choice([-1.0, 0.0, 1.0]), 0.0, float(draw.randint(-3, 3))) for run in (1, 2) for key in range(80)}
+    rows |= {(3, 1, 1.0, 0.0, 0.5), (3, 2, 1.0, 0.0, 0.7), (4, 1, None, 0.0, 0.5), (1, 900, 1.0, 0.0, math.nan),
+             (1, 901, 2.0, 0.0, 9.0)}
+    frame = spark.createDataFrame([*rows, *list(rows)[:40]],
+                                  "run_id long, session_key long, label double, prediction double, margin double")
+    found = {r["run_id"]: r for r in evaluation.best_thresholds(frame).collect()}
+    assert set(found) == {1, 2, 3} and tuple(found[3]) == (3, 2, 0, None, None, None, None, None)
+    for run in (1, 2):
+        high = [m for r, _, y, _, m in rows if r == run and y == 1 and m == m]
+        low = [m for r, _, y, _, m in rows if r == run and y in (-1, 0) and m == m]
+        auc = sum((a > b) + (a == b) / 2 for a in high for b in low) / (len(high) * len(low))
+
+        def f1(t):
+            tp, fp = sum(m > t for m in high), sum(m > t for m in low)
+            return 2 * tp / (tp + fp + len(high))
+
+        best = max((f1(t), t) for t in {*high, *low})
+        assert (found[run]["anomalies"], found[run]["normals"]) == (len(high), len(low))
+        assert found[run]["auc"] == pytest.approx(auc)
+        assert (found[run]["f1"], found[run]["best_threshold"]) == pytest.approx(best)

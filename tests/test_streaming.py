@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sessionlens.operators import sessions as ss
 from sessionlens.plans import files as fl
 from sessionlens.plans import preprocessing as pp
 from sessionlens.plans import reports as rp
+from sessionlens.schemas import FEATURES
+from sessionlens.sources.tables import with_file_id
 from sessionlens.streaming import incremental
 from sessionlens.streaming import jobs as sj
 from sessionlens.streaming import pipelines as pl
@@ -59,6 +62,8 @@ def test_sessions_survive_stop_and_restart(spark, sf001):
     store = os.path.join(folder, "store")
     deduped = os.path.join(store, "deduped")
     cols = sj.DEDUPED_COLUMNS
+    batch = ss.session_features(spark.read.parquet(os.path.join(sf001, "requests.parquet")))
+    final = {tuple(r) for r in batch.select("source_file", "user_ip", *FEATURES, "session_seq").collect()}
     # First run sees half the files, the second run the rest, with the same checkpoints.
     for upto in (3, 6):
         for p in parts[:upto]:
@@ -69,9 +74,16 @@ def test_sessions_survive_stop_and_restart(spark, sf001):
         pl.dedupe_stream(spark, glob, schema, deduped, os.path.join(store, "ck_dedupe"), max_files=2,
                          columns=cols, partition_by_file=True)
         dschema = spark.read.parquet(deduped).schema
-        pl.session_stream(spark, deduped, dschema, store, os.path.join(store, "ck_sessions"), max_files=3)
-    got = incremental.read_sessions(spark, os.path.join(store, "sessions"))
-    assert compare(got, duck(sf001), pp.LOGS_TO_SESSIONS_SQL, ["source_file", "user_ip", "session_seq"]) > 0
+        pl.session_stream(spark, deduped, dschema, store, os.path.join(store, "ck_sessions"))
+        closed = {tuple(r) for r in pl.read_closed_sessions(spark, store).collect()}
+        # What is published is final: no session is open, and none changes later.
+        assert closed and closed < final
+    pl.advance_time(spark, store)
+    for _ in range(2):  # running again changes nothing
+        pl.session_stream(spark, deduped, dschema, store, os.path.join(store, "ck_sessions"))
+        got = pl.read_closed_sessions(spark, store)
+        assert {tuple(r) for r in got.collect()} == final
+        assert got.count() == len(final)
     lines = spark.read.parquet(deduped)
     assert lines.count() == lines.select("source_file", "line_no").distinct().count()
 
@@ -98,3 +110,47 @@ def test_lines_that_arrive_days_out_of_order_are_kept_once(spark, tmp_path):
         pl.dedupe_stream(spark, f"{tmp_path}/in", schema, f"{tmp_path}/out", f"{tmp_path}/state")
     out = spark.read.parquet(f"{tmp_path}/out").orderBy("source_file").collect()
     assert [(r["source_file"], r["line_no"]) for r in out] == [("a.log", 5), ("b.log", 5)]
+
+
+def test_a_late_request_joins_two_open_sessions(spark, tmp_path):
+    """Made-up requests: the one that links two sessions arrives after both, and only then can they close."""
+    store, source = str(tmp_path / "store"), str(tmp_path / "in")
+    schema = "source_file string, line_no int, c_ip string, date date, time string, cs_uri_stem string, time_taken long"
+
+    def arrive(*rows):
+        frame = spark.createDataFrame(rows, schema.replace("date date", "date string")).withColumn("date", F.to_date("date"))
+        with_file_id(frame).write.mode("append").partitionBy("file_id").parquet(source)
+        pl.session_stream(spark, source, spark.read.parquet(source).schema, store, f"{store}/state")
+        return sorted((r["user_ip"], r["session_seq"], r["clicks"], r["unique_pages"], r["session_time"])
+                      for r in pl.read_closed_sessions(spark, store).collect())
+
+    day, next_week = "2026-03-02", "2026-03-10"
+    assert arrive(("a", 1, "x", day, "10:00:00", "/1", 5), ("a", 2, "x", day, "10:40:00", "/1", 5)) == []
+    assert arrive(("a", 3, "x", day, "10:20:00", "/2", 5), ("a", 4, "x", day, "23:00:00", "/3", 5)) == []
+    assert arrive(("b", 1, "y", next_week, "00:00:00", "/", 1)) == [("x", 1, 3, 2, 2400), ("x", 2, 1, 1, 0)]
+
+
+def test_adding_log_files(spark, tmp_path):
+    """Made-up lines: a first file with only directives, then one with requests, and the same again."""
+    store = str(tmp_path / "store")
+    assert incremental.read_labelled(spark, store).collect() == []
+
+    def add(name, *lines):
+        rows = [(name, i, line) for i, line in enumerate(lines, 1)]
+        return incremental.add_log_file(spark, spark.createDataFrame(rows, "source_file string, line_no int, line string"),
+                                        name, store)
+
+    assert add("a.log", "#Software: x", "#Fields: y")
+    assert incremental.read_labelled(spark, store).collect() == []
+    line = "2026-03-02 10:00:{:02} 10.0.0.1 GET /{} - 443 - 10.1.1.1 agent - 200 0 0 15"
+    assert add("b.log", *[line.format(i, i) for i in range(9)], "short")
+    before = incremental.read_labelled(spark, store).collect()
+    assert [(r["source_file"], r["clicks"], r["anomaly"]) for r in before] == [("b.log", 9, 0)]
+    assert not add("b.log", "other lines now")
+    assert incremental.read_labelled(spark, store).collect() == before
+
+
+def test_no_requests_give_no_sessions(spark, tmp_path, sf0001):
+    spark.read.parquet(os.path.join(sf0001, "requests.parquet")).where("false").write.parquet(
+        str(tmp_path / "requests.parquet"))
+    assert sj.upsert_sessions(spark, str(tmp_path)).collect() == []
