@@ -16,7 +16,7 @@ from sessionlens.storage import write_and_read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; it scores null and empty texts like any other."""
     limit_batches(spark)
     scored = jobs.toxicity_model(docs, spark, tables_dir).score(docs, into="_toxicity")
     return scored.where(F.col("_toxicity") < jobs.TOXIC_FROM).drop("_toxicity")
@@ -34,24 +34,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that benchmark passages do not make up to a twentieth or more."""
+    """Documents of which benchmark passages make up less than a twentieth; those without words stay."""
     limit_batches(spark)
     found = decontamination.find_passages(docs, read_table(spark, tables_dir, "benchmark"), into="_found")
     return found.where(~decontamination.is_contaminated(F.col("_found"))).drop("_found")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with pseudonyms for their personal values."""
-    new = docs.withColumn("text", pseudonyms.pseudonymize(F.col("text"), jobs.pseudonym_key(spark))["text"])
-    return new.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Documents with pseudonyms for their personal values; null and empty texts stay as they are."""
+    secret = pseudonyms.secret_key(spark, jobs.pseudonym_key(spark))
+    new = docs.withColumn("_secret", secret).withColumn("text", pseudonyms.pseudonymize(F.col("text"), F.col("_secret"))["text"])
+    return new.withColumn("n_chars", F.length("text").cast("bigint")).drop("_secret")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Token ids of every document, and the text that they decode to; null texts count as empty."""
     limit_batches(spark)
     file = jobs.tokenizer_file("word_bpe_49k.json")
-    ids = docs.select("doc_id", bpe.encode(F.col("text"), file).alias("ids"))
-    return ids.select("doc_id", "ids", bpe.decode(F.col("ids"), file).alias("decoded"))
+    return docs.select("doc_id", bpe.encode_and_decode(F.col("text"), file).alias("_new")).select(
+        "doc_id", "_new.ids", "_new.decoded")
 
 
 STAGES = [

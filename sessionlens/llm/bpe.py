@@ -8,9 +8,9 @@ beyond the prefix it shares with its neighbour.
 
 For vocabulary files whose words end in a suffix such as ``</w>``: text is
 brought to NFC and lower case and split by the file's pattern; strings of the
-file's added tokens in a text become those tokens. Null counts as empty. Which code
-points are letters is as the ``regex`` module knows it; code points that newer
-Unicode versions added may be split elsewhere than by other libraries.
+file's added tokens in a text become those tokens. Null counts as empty. Pieces
+beyond Latin letters and common signs are brought to words by the tokenizers
+library, whose Unicode tables may be older or newer than Python's.
 """
 
 from __future__ import annotations
@@ -25,15 +25,18 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: Characters of text whose words are looked up together, the words remembered between them, and texts decoded together.
 BLOCK_CHARS = 1 << 21
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 DECODED_ROWS = 500
 #: White space as Unicode defines it, for patterns written as \s.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 NOT_SPACE = regex.compile(f"[^{WHITE_SPACE}]+")
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
+#: Code points whose properties have long been settled.
+SETTLED = regex.compile(r"[\x00-\u024f\u2010-\u2027]*")
 NEVER = 1 << 60
 
 
@@ -89,6 +92,8 @@ class Vocabulary:
         self.at_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", WHITE_SPACE))
+        self.library = Tokenizer.from_str(definition)
+        self.symbols = symbols
         self._apart: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
 
@@ -153,6 +158,9 @@ class Vocabulary:
 
     def split(self, chunk: str) -> list[str]:
         """Words of a piece of text without added tokens."""
+        if not SETTLED.fullmatch(chunk):
+            words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(chunk))
+            return [bytes(map(self.symbols.__getitem__, w)).decode("utf-8", "surrogatepass") for w, _ in words]
         # A capital sigma has one lower-case form here, wherever it stands.
         return self.words.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
 
@@ -191,6 +199,29 @@ def _load(definition: str) -> Vocabulary:
 _LOADED: dict[int, Vocabulary] = {}
 
 
+def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    """Token ids of each text, some texts at a time."""
+    ids: list[bytes] = []
+    block, chars = [], 0
+    for value in texts:
+        block.append(value.as_py() or "")
+        chars += len(block[-1])
+        if chars >= BLOCK_CHARS:
+            ids += vocabulary.encode(block)
+            block, chars = [], 0
+    ids += vocabulary.encode(block)
+    ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _decode(texts: np.ndarray, sequences: pa.Array) -> pa.Array:
+    """Text of each id sequence, in parts, so that the joined texts are not all held twice."""
+    parts = [pa.array([None if not s.is_valid else " ".join(texts[s.values.to_numpy()])
+                       for s in sequences[k:k + DECODED_ROWS]], pa.string())
+             for k in range(0, len(sequences), DECODED_ROWS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def encode(text: Column, tokenizer_file: str) -> Column:
     """Token ids of each whole text, as an array of integers."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -200,17 +231,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _load(definition)
         for texts in batches:
-            ids: list[bytes] = []
-            block, chars = [], 0
-            for value in texts:
-                block.append(value.as_py() or "")
-                chars += len(block[-1])
-                if chars >= BLOCK_CHARS:
-                    ids += vocabulary.encode(block)
-                    block, chars = [], 0
-            ids += vocabulary.encode(block)
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            yield _encode(vocabulary, texts)
 
     return run(text)
 
@@ -224,10 +245,21 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         texts = token_texts(definition)
         for sequences in batches:
-            # In parts, so that the joined texts are not all held twice.
-            parts = [pa.array([None if not s.is_valid else " ".join(texts[s.values.to_numpy()])
-                               for s in sequences[k:k + DECODED_ROWS]], pa.string())
-                     for k in range(0, len(sequences), DECODED_ROWS)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            yield _decode(texts, sequences)
 
     return run(ids)
+
+
+def encode_and_decode(text: Column, tokenizer_file: str) -> Column:
+    """``ids`` and ``decoded`` of each text, as by ``encode`` and ``decode`` but in one Python process."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = f.read()
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary, spelled = _load(definition), token_texts(definition)
+        for texts in batches:
+            ids = _encode(vocabulary, texts)
+            yield pa.StructArray.from_arrays([ids, _decode(spelled, ids)], ["ids", "decoded"])
+
+    return run(text)

@@ -7,6 +7,7 @@ them. Extra columns of the input are left out.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from sessionlens.llm import (
     archives, bpe, collocations, decontamination, id_files, pseudonyms, simhash, substrings, token_counts, toxicity,
     whitening,
 )
+from sessionlens.llm.batches import limit_batches
 from sessionlens.sources.tables import read_table
 from sessionlens.storage import new_output_dir
 
@@ -22,8 +24,8 @@ from sessionlens.storage import new_output_dir
 TOKEN_LIMIT = 4096
 #: Probability from which a text counts as toxic.
 TOXIC_FROM = 0.3
-#: Secret of the pseudonyms where none is configured as ``sessionlens.pseudonym.key``.
-DEFAULT_KEY = "sessionlens"
+#: Keys drawn for applications that configure none.
+_DRAWN: dict[str, str] = {}
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,8 +34,13 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key from the session's settings."""
-    return spark.conf.get("sessionlens.pseudonym.key", DEFAULT_KEY)
+    """The secret key from the setting ``sessionlens.pseudonym.secret``, which Spark hides in its logs.
+
+    Without one, the application draws a key of its own: its pseudonyms link equal values in all that it writes, but
+    no later run can continue or reverse them.
+    """
+    drawn = _DRAWN.setdefault(spark.sparkContext.applicationId, secrets.token_hex(32))
+    return spark.conf.get("sessionlens.pseudonym.secret", None) or drawn
 
 
 def sha256(text: Column) -> Column:
@@ -94,9 +101,10 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pseudonymize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with keyed pseudonyms for their personal data, and how many values were replaced."""
-    documents = read_table(spark, tables_dir, "documents")
-    return (documents.select("doc_id", pseudonyms.pseudonymize(F.col("text"), pseudonym_key(spark)).alias("_new"))
-            .select("doc_id", "_new.text", "_new.replaced"))
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", pseudonyms.secret_key(spark, pseudonym_key(spark)).alias("_secret"))
+    return documents.select("doc_id", pseudonyms.pseudonymize(F.col("text"), F.col("_secret")).alias("_new")).select(
+        "doc_id", "_new.text", "_new.replaced")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,10 +123,11 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text that they decode to."""
     file = tokenizer_file("word_bpe_49k.json")
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), file).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                      sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-                      sha256(bpe.decode(F.col("ids"), file)).alias("decoded_sha256"))
+    limit_batches(spark)
+    out = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode_and_decode(F.col("text"), file).alias("new"))
+    return out.select("doc_id", F.size("new.ids").cast("bigint").alias("n_tokens"),
+                      sha256(F.array_join(F.col("new.ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                      sha256(F.col("new.decoded")).alias("decoded_sha256"))
 
 
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ lengths and letter case stay; an account number still passes the Luhn check; an
 address stays an address and a date a date between 1900 and 2100. Other long
 numbers, such as timestamps and order numbers, stay as they are.
 
+The key is a column, so that it need not stand in a query plan: ``secret_key``
+gives one.
+
 Only built-in column functions are used. A null text stays null, and text
 without such values stays as it is.
 """
@@ -17,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm.columns import let
@@ -25,7 +28,8 @@ from sessionlens.llm.columns import let
 ROUNDS = 6
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MONTH, DAY = r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
-MAILBOX = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Possessive, as Java matches other repeated groups by recursion, which long texts overflow.
+MAILBOX = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 #: Patterns of the kinds of values, tried in this order at each place. Accounts are whole runs of digit groups, in
 #: which ``accounts`` looks for the numbers.
 KINDS = {
@@ -46,13 +50,18 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 DATE_SIDES, FIRST_DATE = (270, 271), "1900-01-01"
 
 
-def _number(key: str, tweak: str, round_: int, seen: Column) -> Column:
+def secret_key(spark: SparkSession, key: str) -> Column:
+    """The key, read from a table of one row when a query runs; plans and logs only name the table's column."""
+    return spark.createDataFrame([(key,)], "secret string").scalar()
+
+
+def _number(key: Column, tweak: str, round_: int, seen: Column) -> Column:
     """A number below 2^52 that depends on the key, the round and the other half."""
-    text = F.concat(F.lit(f"{key}|{tweak}|{round_}|"), seen.cast("string"))
+    text = F.concat(key, F.lit(f"|{tweak}|{round_}|"), seen.cast("string"))
     return F.conv(F.substring(F.sha2(text, 256), 1, 13), 16, 10).cast("bigint")
 
 
-def permute_pair(left: Column, right: Column, sides: tuple[int, int], key: str, tweak: str) -> tuple[Column, Column]:
+def permute_pair(left: Column, right: Column, sides: tuple[int, int], key: Column, tweak: str) -> tuple[Column, Column]:
     """Permute a number pair within ``0 <= left < sides[0]``, ``0 <= right < sides[1]``."""
     halves = F.struct(left.cast("bigint").alias("l"), right.cast("bigint").alias("r"))
     for i in range(0, ROUNDS, 2):
@@ -63,10 +72,10 @@ def permute_pair(left: Column, right: Column, sides: tuple[int, int], key: str,
     return halves["l"], halves["r"]
 
 
-def _shift(chars: Column, seen: Column, key: str, tweak: str, round_: int) -> Column:
+def _shift(chars: Column, seen: Column, key: Column, tweak: str, round_: int) -> Column:
     """Move each digit and letter along its alphabet by an amount drawn from the other half."""
     def amount(i: Column) -> Column:
-        text = F.concat(F.lit(f"{key}|{tweak}|{round_}|"), F.floor(i / 16).cast("string"), F.lit("|"), seen)
+        text = F.concat(key, F.lit(f"|{tweak}|{round_}|"), F.floor(i / 16).cast("string"), F.lit("|"), seen)
         return F.conv(F.substring(F.sha2(text, 256), (i % 16) * 4 + 1, F.lit(4)), 16, 10).cast("int")
 
     def move(c: Column, i: Column) -> Column:
@@ -80,7 +89,7 @@ def _shift(chars: Column, seen: Column, key: str, tweak: str, round_: int) -> Co
     return F.array_join(F.transform(F.split(chars, ""), move), "")
 
 
-def permute_text(value: Column, key: str, tweak: str) -> Column:
+def permute_text(value: Column, key: Column, tweak: str) -> Column:
     """Permute the digits and letters of short texts of equal shape; other characters stay."""
     middle = F.floor(F.length(value) / 2).cast("int")
     halves = F.struct(F.substring(value, F.lit(1), middle).alias("l"),
@@ -113,7 +122,7 @@ def _into(shape: Column, digits: Column) -> Column:
     return F.aggregate(F.split(shape, ""), start, place, lambda s: s["text"])
 
 
-def account(value: Column, key: str) -> Column:
+def account(value: Column, key: Column) -> Column:
     """Another account number of the same length and Luhn remainder."""
     def renumber(digits: Column) -> Column:
         size = F.length(digits)
@@ -130,7 +139,7 @@ def _weave(gaps: Column, names: Column) -> Column:
     return F.concat(gaps[0], F.array_join(F.transform(names, lambda name, i: F.concat(name, gaps[i + 1])), ""))
 
 
-def accounts(run: Column, key: str) -> Column:
+def accounts(run: Column, key: Column) -> Column:
     """A run of digit groups with its account numbers replaced, and how many there were.
 
     A number may start at any group after a space. Each start of a number that
@@ -157,7 +166,7 @@ def accounts(run: Column, key: str) -> Column:
     return let(let(F.split(run, "(?<= )"), mark), replace)
 
 
-def phone(value: Column, key: str) -> Column:
+def phone(value: Column, key: Column) -> Column:
     """Another number behind the same country code."""
     code = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-]))?", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
@@ -165,7 +174,7 @@ def phone(value: Column, key: str) -> Column:
     return F.concat(code, _into(rest, permute_text(digits, key, "phone")))
 
 
-def address(value: Column, key: str) -> Column:
+def address(value: Column, key: Column) -> Column:
     """Another IPv4 address."""
     def renumber(part: Column) -> Column:
         n = [part[i].cast("int") for i in range(4)]
@@ -176,7 +185,7 @@ def address(value: Column, key: str) -> Column:
     return let(F.split(value, r"\."), renumber)
 
 
-def date(value: Column, key: str) -> Column:
+def date(value: Column, key: Column) -> Column:
     """Another date; text that names no day of the calendar stays."""
     def renumber(day: Column) -> Column:
         side = DATE_SIDES[1]
@@ -187,13 +196,13 @@ def date(value: Column, key: str) -> Column:
     return F.coalesce(let(day, renumber), value)
 
 
-def email(value: Column, key: str) -> Column:
+def email(value: Column, key: Column) -> Column:
     """The same domain behind another name of the same shape."""
     name = F.substring_index(value, "@", 1)
     return F.concat(permute_text(name, key, "email"), F.lit("@"), F.substring_index(value, "@", -1))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """One found value with its pseudonym, by the kind that it matches, and how many values that replaced."""
     def one(text: Column) -> Column:
         return F.struct(text.alias("text"), F.lit(1).alias("replaced"))
@@ -204,7 +213,7 @@ def pseudonym(value: Column, key: str) -> Column:
                   reversed(kinds), one(value))
 
 
-def pseudonymize(text: Column, key: str) -> Column:
+def pseudonymize(text: Column, key: Column) -> Column:
     """The text with its personal values replaced, and ``replaced``, how many there were."""
     def replace(new: Column) -> Column:
         whole = let(F.split(text, ANY, -1), lambda gaps: _weave(gaps, F.transform(new, lambda n: n["text"])))

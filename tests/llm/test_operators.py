@@ -110,7 +110,7 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     # Made-up personal data.
     text = "Call +1 (555) 010-7788 or mail jo.doe@example.org; card 4111111111111111, born 1990-02-28, from 10.20.30.40."
     rows = spark.createDataFrame([(text,), ("again 4111111111111111",), ("version 2.0 of 1234",), (None,), ("",)], "text string")
-    new = [r[0] for r in rows.select(pseudonyms.pseudonymize(F.col("text"), "key")).collect()]
+    new = [r[0] for r in rows.select(pseudonyms.pseudonymize(F.col("text"), F.lit("key"))).collect()]
     assert [r["replaced"] for r in new] == [5, 1, 0, 0, 0]
     assert [r["text"] for r in new[2:]] == ["version 2.0 of 1234", None, ""]
     card = new[1]["text"].removeprefix("again ")
@@ -127,7 +127,7 @@ def test_only_numbers_that_pass_the_check_are_accounts(spark):
     around = [("since 2024 ", card, " 123"), ("", card, " 5500"), ("no. ", long, ""), ("1234 5678 9012 ", "3456@example.org", "")]
     texts = [*kept, *("".join(parts) for parts in around), f"{card} {card}", "1234 " * 50_000]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(1)
-    new = [r["new"] for r in rows.select("id", pseudonyms.pseudonymize(F.col("text"), "key").alias("new")).orderBy("id").collect()]
+    new = [r["new"] for r in rows.select("id", pseudonyms.pseudonymize(F.col("text"), F.lit("key")).alias("new")).orderBy("id").collect()]
     assert [(r["text"], r["replaced"]) for r in new[:4]] == [(t, 0) for t in kept]
     for (before, value, after), r in zip(around, new[4:8], strict=True):
         assert r["replaced"] == 1 and len(r["text"]) == len(before + value + after)
