@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 #: Characters of text whose words are looked up together, the words remembered between them, and texts decoded together.
 BLOCK_CHARS = 1 << 21
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 1_000_000
 DECODED_ROWS = 500
 #: White space as Unicode defines it, for patterns written as \s.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
