@@ -27,9 +27,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sessionlens.llm.batches import return_memory
+
 #: Characters of text whose words are looked up together, the words remembered between them, and texts decoded together.
-BLOCK_CHARS = 1 << 21
-REMEMBERED_WORDS = 1_000_000
+BLOCK_CHARS = 1 << 20
+REMEMBERED_WORDS = 600_000
 DECODED_ROWS = 500
 #: White space as Unicode defines it, for patterns written as \s.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -260,6 +262,7 @@ def encode_and_decode(text: Column, tokenizer_file: str) -> Column:
         vocabulary, spelled = _load(definition), token_texts(definition)
         for texts in batches:
             ids = _encode(vocabulary, texts)
+            return_memory()
             yield pa.StructArray.from_arrays([ids, _decode(spelled, ids)], ["ids", "decoded"])
 
     return run(text)

@@ -26,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.batches import return_memory
 from sessionlens.storage import cut_lineage
 
 WINDOW_WORDS = 13
@@ -231,6 +232,7 @@ def _search(text: Column, before: Column, windows: Broadcast | None) -> Column:
                 found += search_texts(block, windows and windows.value)
                 block, waiting = [], 0
         found += search_texts(block, windows and windows.value)
+        return_memory()
         rows = [_merge(old.as_py(), new) for old, new in zip(earlier, found, strict=True)]
         spans = pa.array([[{"start": a, "stop": b} for a, b in r["spans"]] for r in rows], FOUND_ARROW["spans"].type)
         return pa.StructArray.from_arrays(

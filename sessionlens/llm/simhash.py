@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.batches import return_memory
 from sessionlens.llm.components import connected_components
 from sessionlens.storage import cut_lineage
 
@@ -63,7 +64,9 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
 
     @F.arrow_udf("bigint")
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([text_fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
+        prints = pa.array([text_fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
+        return_memory()
+        return prints
 
     return run(text)
 

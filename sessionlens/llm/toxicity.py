@@ -25,6 +25,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.batches import return_memory
 from sessionlens.storage import cut_lineage
 
 #: Labelled documents that a model is fitted on, at most; a keyed hash picks them.
@@ -92,7 +93,9 @@ def features(text: Column, weights: dict[str, float]) -> Column:
 
     @F.pandas_udf("array<double>")
     def run(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: text_features(t, lexicon))
+        found = texts.map(lambda t: text_features(t, lexicon))
+        return_memory()
+        return found
 
     return array_to_vector(run(text))
 
