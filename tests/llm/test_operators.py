@@ -192,6 +192,20 @@ def test_repeated_windows_are_removed(documents, nothing):
     assert substrings.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_windows_over_many_buckets(spark, documents):
+    rows = documents.withColumns({c: F.lit(7) for c in ("starts", "stops", "key", "deduplicated")})
+    once = {tuple(r) for r in substrings.repeated_intervals(rows).select("key", F.col("starts").cast("string"), F.col("stops").cast("string")).collect()}
+    many = {tuple(r) for r in substrings.repeated_intervals(rows, bucket_bytes=2000).select(
+        "key", F.col("starts").cast("string"), F.col("stops").cast("string")).collect()}
+    assert once == many and once
+    out = substrings.remove_repeats(rows)
+    assert out.columns == rows.columns and out.count() == len(TEXTS) + 2 and out.where("starts <> 7").count() == 0
+    # One window fills this text; all but its first occurrence is known to repeat within the block.
+    same = spark.createDataFrame([(1, "word " * 50_000), (2, "word " * 30)], "doc_id long, text string")
+    got = {r["doc_id"]: r["deduplicated"]["n_removed"] for r in substrings.remove_repeats(same).collect()}
+    assert got == {1: 49_999, 2: 30}
+
+
 def test_index_finds_every_window(documents, nothing):
     for _ in range(150):
         size, letters = random.choice([2, 3, 5]), "abcdefgh"[:random.choice([2, 3, 8])]
