@@ -8,10 +8,16 @@ setting is read from the session; nothing here picks a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_SCRATCH: ContextVar[list[str] | None] = ContextVar("scratch tables", default=None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set on the context if needed."""
     sc = spark.sparkContext
@@ -57,10 +63,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def write_and_read(df: DataFrame, name: str) -> DataFrame:
     """The rows, written as a table and read again: Spark then knows their size and picks joins by it."""
     path = new_output_dir(df.sparkSession, name)
+    if (scratch := _SCRATCH.get()) is not None:
+        scratch.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``write_and_read`` writes inside, once the block ends and nothing reads them any more."""
+    made: list[str] = []
+    outer = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        for path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in any store that Spark reaches."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
