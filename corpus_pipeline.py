@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sessionlens.llm import bpe, decontamination, jobs, pseudonyms, simhash
 from sessionlens.llm.batches import limit_batches
 from sessionlens.sources.tables import read_table
-from sessionlens.storage import write_and_read
+from sessionlens.storage import new_output_dir, scratch_tables, write_and_read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -65,8 +65,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table."""
-    docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, tables_dir), f"corpus_{name}")
-    return docs
+    """All stages over the documents table; of the tables that they write only the last stays."""
+    path = new_output_dir(spark, "corpus")
+    with scratch_tables(spark):
+        docs = read_table(spark, tables_dir, "documents")
+        for name, stage in STAGES[:-1]:
+            docs = write_and_read(stage(spark, docs, tables_dir), f"corpus_{name}")
+        out = STAGES[-1][1](spark, docs, tables_dir)
+        out.write.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)

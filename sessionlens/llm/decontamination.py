@@ -34,6 +34,8 @@ WINDOW_WORDS = 13
 HIT_SHARE = 20
 #: Benchmark words searched in one pass over the documents; a larger benchmark takes several passes.
 PASS_WORDS = 2_000_000
+#: Windows searched at once.
+SEARCH_ROWS = 1 << 18
 #: Bytes of text in one index.
 SHARD_BYTES = 32 << 20
 #: One suffix position in so many is kept.
@@ -97,12 +99,12 @@ class FMIndex:
         self.places = np.where(kept, order, -1)
         self.size = len(symbols)
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(phrase number, position) of every occurrence of phrases of equal length."""
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), self.size)
-        alive = np.arange(len(phrases))
-        for column in phrases.T[::-1]:
-            symbol = column[alive]
+    def search(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """(phrase number, position) of every occurrence of the phrases of one length that start at places of ``symbols``."""
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self.size)
+        alive = np.arange(len(starts))
+        for step in range(length - 1, -1, -1):
+            symbol = symbols[starts[alive] + step]
             low, high = (self.first[symbol] + self.tree.rank(symbol, at) for at in (low, high))
             found = high > low
             alive, low, high = alive[found], low[found], high[found]
@@ -124,34 +126,35 @@ class FMIndex:
 
 @dataclass
 class Windows:
-    """Benchmark windows of one pass: word numbers, and per window length the phrases and their items."""
+    """Benchmark windows of one pass: the items' words as numbers, and per window length where windows start."""
 
     numbers: dict[bytes, int]
-    phrases: list[np.ndarray]
-    owners: list[np.ndarray]
+    symbols: np.ndarray
+    starts: dict[int, np.ndarray]
+    begins: np.ndarray
     items: list[str | None]
 
     @classmethod
     def of(cls, items: list[tuple[str | None, list[bytes]]], size: int) -> Windows:
         numbers: dict[bytes, int] = {}
-        by_length: dict[int, tuple[list, list]] = {}
-        for item, (_, text) in enumerate(items):
-            ids = np.array([numbers.setdefault(w, len(numbers) + 1) for w in text], np.int64)
-            n = min(size, len(ids))
-            phrases, owners = by_length.setdefault(n, ([], []))
-            phrases.append(np.lib.stride_tricks.sliding_window_view(ids, n))
-            owners.append(np.full(len(phrases[-1]), item))
-        return cls(numbers, [np.concatenate(p) for p, _ in by_length.values()],
-                   [np.concatenate(o) for _, o in by_length.values()], [i for i, _ in items])
+        symbols = np.fromiter((numbers.setdefault(w, len(numbers) + 1) for _, text in items for w in text), np.int32)
+        begins = np.cumsum([0, *(len(text) for _, text in items)])
+        starts: dict[int, list[np.ndarray]] = {}
+        for begin, (_, text) in zip(begins.tolist(), items, strict=False):
+            n = min(size, len(text))
+            starts.setdefault(n, []).append(np.arange(begin, begin + len(text) - n + 1, dtype=np.int32))
+        return cls(numbers, symbols, {n: np.concatenate(s) for n, s in starts.items()}, begins, [i for i, _ in items])
 
 
 def benchmark_windows(benchmark: DataFrame, size: int, key: str, text: str, most: int) -> Iterator[Windows]:
-    """The windows of the whole benchmark, of up to about ``most`` words at a time."""
+    """The windows of the whole benchmark, of up to about ``most`` words at a time; longer items are cut with an overlap."""
     held, waiting = [], 0
     for row in benchmark.select(F.col(key).cast("string"), F.col(text)).toLocalIterator():
-        if found := words(row[1]):
-            held.append((row[0], found))
-            waiting += len(found)
+        found = words(row[1])
+        step = max(most, size)
+        for k in range(0, max(len(found) - size, 0) + 1 if found else 0, step):
+            held.append((row[0], found[k:k + step + size - 1]))
+            waiting += len(held[-1][1])
             if waiting >= most:
                 yield Windows.of(held, size)
                 held, waiting = [], 0
@@ -178,16 +181,18 @@ def search_texts(texts: list[str | None], windows: Windows | None) -> list[dict]
     ids = np.zeros(int(sizes.sum()), np.int64)
     for begin, w in zip(begins.tolist(), split, strict=True):
         ids[begin:begin + len(w)] = np.fromiter(map(windows.numbers.get, w, repeat(0)), np.int64, len(w))
-    kept = _known_stretches(ids, min(p.shape[1] for p in windows.phrases))
+    kept = _known_stretches(ids, min(windows.starts))
     if not len(kept):
         return out
     index = FMIndex(ids[kept], len(windows.numbers))
     starts, stops, items = [], [], []
-    for phrases, owners in zip(windows.phrases, windows.owners, strict=True):
-        phrase, place = index.search(phrases)
-        starts.append(kept[place])
-        stops.append(kept[place] + phrases.shape[1])
-        items.append(owners[phrase])
+    for length, places in windows.starts.items():
+        for k in range(0, len(places), SEARCH_ROWS):
+            part = places[k:k + SEARCH_ROWS]
+            phrase, place = index.search(windows.symbols, part, length)
+            starts.append(kept[place])
+            stops.append(kept[place] + length)
+            items.append(np.searchsorted(windows.begins, part[phrase], side="right") - 1)
     start, stop, item = map(np.concatenate, (starts, stops, items))
     if not len(start):
         return out

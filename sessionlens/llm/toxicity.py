@@ -32,8 +32,7 @@ from sessionlens.storage import cut_lineage
 FIT_ROWS = 24_000
 #: Share of the fitted rows for the trees; the rest calibrates.
 TREE_SHARE = 0.7
-#: Entries of the learned lexicon, at most, and what each needs: toxic texts, a likelihood ratio statistic and log odds.
-LEXICON_SIZE = 5_000
+#: What an entry of the learned lexicon needs: toxic texts, a likelihood ratio statistic and log odds.
 LEAST_TEXTS, LEAST_EVIDENCE, LEAST_ODDS = 3, 14.0, 1.5
 #: Weight of an insult of which the fitted rows say nothing; an entry in a tenth of all toxic texts weighs about 0.7.
 INSULT_WEIGHT = 0.5
@@ -140,7 +139,7 @@ def _marking(counts: DataFrame, halves: tuple[int, ...], totals: dict[tuple[int,
     found = (counts.select("stem", in_toxic.alias("toxic"), in_clean.alias("clean")).where(f"toxic >= {LEAST_TEXTS}")
              .select("stem", evidence.alias("evidence"), odds.alias("odds"))
              .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("odds") > LEAST_ODDS))
-             .orderBy(F.desc("evidence"), "stem").limit(LEXICON_SIZE).collect())
+             .collect())  # from at most FIT_ROWS texts
     return known | {r["stem"]: math.sqrt(r["evidence"] / toxic) for r in found}
 
 
