@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.clock import request_seconds
 from sessionlens.operators.ranking import positions
-from sessionlens.operators.requests import LINE_KEY, is_valid_request, valid_requests
+from sessionlens.operators.requests import LINE_KEY, grouping_tasks, is_valid_request, valid_requests
 from sessionlens.schemas import FEATURES, SESSION_GAP_SECONDS, SESSION_KEYS
 from sessionlens.storage import cut_lineage
 
@@ -44,9 +44,16 @@ FILE_CLIENT = ["source_file", "c_ip"]
 CLIENT_BLOCK_SECONDS = 86400
 
 
+def client_seconds(requests: DataFrame) -> DataFrame:
+    """Per-second rows of each (file, client), those of one client together in one of enough tasks for all requests."""
+    tasks = grouping_tasks(requests)
+    valid = valid_requests(requests, [], [*FILE_CLIENT, "sec"], tasks)
+    return per_second(valid, FILE_CLIENT).repartition(tasks, *FILE_CLIENT)
+
+
 def session_seconds(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per-second rows of each (file, client) with their session number and dwell."""
-    return mark_sessions(per_second(valid_requests(requests, [], cluster=[*FILE_CLIENT, "sec"]), FILE_CLIENT), FILE_CLIENT, gap)
+    return mark_sessions(client_seconds(requests), FILE_CLIENT, gap)
 
 
 def mark_sessions(seconds: DataFrame, scope: list[str], gap: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -119,9 +126,8 @@ def mark_sessions_in_blocks(seconds: DataFrame, scope: list[str], gap: int = SES
 
 def request_gaps(requests: DataFrame) -> DataFrame:
     """Per (file, client, second): requests in that second and the gap to the client's previous second."""
-    seconds = per_second(valid_requests(requests, [], cluster=[*FILE_CLIENT, "sec"]), FILE_CLIENT)
     w = Window.partitionBy(*FILE_CLIENT).orderBy("sec")
-    return seconds.select(
+    return client_seconds(requests).select(
         "source_file", "c_ip", "sec", F.col("requests").cast("long").alias("requests"),
         (F.col("sec") - F.lag("sec").over(w)).alias("gap"),
     )
@@ -228,8 +234,9 @@ def session_features(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Dat
     Columns: source_file, user_ip, session_seq, clicks, avg_time_taken,
     total_time_taken, unique_pages, avg_time_per_page, session_time.
     """
-    valid = valid_requests(requests, ["cs_uri_stem"], cluster=[*FILE_CLIENT, "sec"])
-    seconds = mark_sessions(per_second(valid, FILE_CLIENT), FILE_CLIENT, gap)
+    tasks = grouping_tasks(requests)
+    valid = valid_requests(requests, ["cs_uri_stem"], [*FILE_CLIENT, "sec"], tasks)
+    seconds = mark_sessions(per_second(valid, FILE_CLIENT).repartition(tasks, *FILE_CLIENT), FILE_CLIENT, gap)
     return _summarise_requests(valid, seconds, FILE_CLIENT).select(*SESSION_KEYS, *FEATURES)
 
 

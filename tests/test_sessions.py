@@ -2,6 +2,8 @@
 
 import pytest
 
+from sessionlens.operators import requests as rq
+from sessionlens.operators import sessions as ss
 from sessionlens.plans import preprocessing as pp
 from sessionlens.plans.sql_common import VALID_REQUESTS_CTE
 from tests.oracle import compare, duck
@@ -167,3 +169,22 @@ def test_session_window_reads_no_pages(spark, sf0001, capsys):
     assert windows and all("cs_uri_stem" not in part for part in windows)
     ss.session_totals(requests).explain("formatted")
     assert "cs_uri_stem" not in capsys.readouterr().out
+
+
+def _made_up_requests(spark, n=400):
+    """Made-up requests of one log file, each loaded twice."""
+    from pyspark.sql import functions as F
+
+    rows = spark.range(n).select(
+        F.lit("logs/a.log").alias("source_file"), F.col("id").cast("int").alias("line_no"),
+        F.concat(F.lit("10.0.0."), F.col("id") % 50).alias("c_ip"), F.lit("2026-03-02").cast("date").alias("date"),
+        F.concat(F.lit("10:00:"), F.col("id") % 60).alias("time"), F.lit(5).cast("long").alias("time_taken"),
+        F.lit("2026-03-03 00:00:00").cast("timestamp").alias("shipped_at"))
+    return rows.union(rows)
+
+
+@pytest.mark.parametrize("step", [ss.session_starts, ss.request_gaps, ss.page_dwell, ss.session_totals],
+                         ids=lambda f: f.__name__)
+def test_more_requests_are_shared_by_more_tasks(spark, monkeypatch, step):
+    monkeypatch.setattr(rq, "REQUESTS_PER_TASK", 20, raising=False)
+    assert step(_made_up_requests(spark)).rdd.getNumPartitions() == 40
