@@ -188,3 +188,10 @@ def _made_up_requests(spark, n=400):
 def test_more_requests_are_shared_by_more_tasks(spark, monkeypatch, step):
     monkeypatch.setattr(rq, "REQUESTS_PER_TASK", 20, raising=False)
     assert step(_made_up_requests(spark)).rdd.getNumPartitions() == 40
+
+
+def test_lines_are_compared_in_more_tasks_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(rq, "REQUESTS_PER_TASK", 20, raising=False)
+    unique = rq.dedupe_requests(_made_up_requests(spark))
+    assert unique.count() == 400
+    assert unique.rdd.getNumPartitions() == 40
