@@ -20,7 +20,7 @@ without a language belong to ``und``. Repeated rows count as often as they occur
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.llm.batches import limit_batches
+from sessionlens.llm.batches import limit_batches, return_memory
 from sessionlens.storage import write_and_read
 
 MOST_WORDS = 4
@@ -110,7 +110,21 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if sum(b.size for b in blocks.values()) >= BLOCK_WORDS:
                 yield from (b.row() for b in blocks.values())
                 blocks.clear()
+                return_memory()
     yield from (b.row() for b in blocks.values())
+    blocks.clear()
+    return_memory()
+
+
+def _block_by_block(work: Callable[..., Iterator[pa.RecordBatch]]) -> Callable:
+    """Does ``work`` on the columns of one block after the other, and gives back the memory that each one took."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in zip(*batch.columns, strict=True):
+                yield from work(*block)
+                return_memory()
+
+    return run
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -183,31 +197,27 @@ class _Sequence:
 
 def _word_counts(blocks: DataFrame) -> DataFrame:
     """(lang, phrase, a) of every word of every block."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language, spelled, counts in zip(*batch.columns, strict=True):
-                words = _spelled(spelled).slice(1)
-                counts = np.frombuffer(counts.as_py(), np.int64)[1:]
-                for i in range(0, len(words), STRETCH_WORDS):
-                    part = words.slice(i, STRETCH_WORDS)
-                    yield pa.record_batch([pa.repeat(language, len(part)), part, pa.array(counts[i:i + STRETCH_WORDS])],
-                                          names=["lang", "phrase", "a"])
+    def words_of(language: pa.Scalar, spelled: pa.Scalar, packed: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        words = _spelled(spelled).slice(1)
+        counts = np.frombuffer(packed.as_py(), np.int64)[1:]
+        for i in range(0, len(words), STRETCH_WORDS):
+            part = words.slice(i, STRETCH_WORDS)
+            yield pa.record_batch([pa.repeat(language, len(part)), part, pa.array(counts[i:i + STRETCH_WORDS])],
+                                  names=["lang", "phrase", "a"])
 
-    return blocks.select("lang", "spelled", "counts").mapInArrow(run, "lang string, phrase string, a bigint")
+    return blocks.select("lang", "spelled", "counts").mapInArrow(_block_by_block(words_of), "lang string, phrase string, a bigint")
 
 
 def _pair_hashes(blocks: DataFrame, frequent: np.ndarray) -> DataFrame:
     """(hash, n) of the pairs of frequent words in every block."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for numbers, hashes in zip(*batch.columns, strict=True):
-                sequence = _Sequence(numbers.as_py(), hashes.as_py(), frequent)
-                pairs = [joined[inside] for _, _, inside, joined in sequence.phrases(2)]
-                if pairs:
-                    distinct, n = np.unique(_mixed(np.concatenate(pairs)), return_counts=True)
-                    yield pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(n)], names=["hash", "n"])
+    def pairs_of(numbers: pa.Scalar, hashes: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        sequence = _Sequence(numbers.as_py(), hashes.as_py(), frequent)
+        pairs = [joined[inside] for _, _, inside, joined in sequence.phrases(2)]
+        if pairs:
+            distinct, n = np.unique(_mixed(np.concatenate(pairs)), return_counts=True)
+            yield pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
-    return blocks.select("numbers", "hashes").mapInArrow(run, "hash bigint, n bigint")
+    return blocks.select("numbers", "hashes").mapInArrow(_block_by_block(pairs_of), "hash bigint, n bigint")
 
 
 def _count_phrases(blocks: DataFrame, frequent: np.ndarray, wanted: np.ndarray, grown: np.ndarray | None,
@@ -215,28 +225,27 @@ def _count_phrases(blocks: DataFrame, frequent: np.ndarray, wanted: np.ndarray,
     """(lang, phrase, size, a) of the phrases in ``wanted``, and of those that add a word to either end of one in ``grown``."""
     longest = 2 if grown is None else MOST_WORDS
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language, spelled, numbers, hashes in zip(*batch.columns, strict=True):
-                words = _spelled(spelled)
-                sequence = _Sequence(numbers.as_py(), hashes.as_py(), frequent)
-                places: dict[int, list[np.ndarray]] = {}
-                parts = None
-                for start, size, inside, joined in sequence.phrases(longest):
-                    chosen = _holds(wanted, joined)
-                    if size > 2:
-                        chosen |= parts[:-1] | parts[1:]
-                    if grown is not None:
-                        parts = _holds(grown, joined) & inside
-                    places.setdefault(size, []).append(start + np.flatnonzero((chosen & inside)[:STRETCH_WORDS]))
-                for size, found in places.items():
-                    phrases, n = sequence.count(np.concatenate(found), size)
-                    named = pc.binary_join_element_wise(*[words.take(pa.array(x)) for x in phrases], " ")
-                    yield pa.record_batch([pa.repeat(language, len(n)), named, pa.array(np.full(len(n), size, np.int32)),
-                                           pa.array(n)], names=["lang", "phrase", "size", "a"])
+    def phrases_of(language: pa.Scalar, spelled: pa.Scalar, numbers: pa.Scalar,
+                   hashes: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        words = _spelled(spelled)
+        sequence = _Sequence(numbers.as_py(), hashes.as_py(), frequent)
+        places: dict[int, list[np.ndarray]] = {}
+        parts = None
+        for start, size, inside, joined in sequence.phrases(longest):
+            chosen = _holds(wanted, joined)
+            if size > 2:
+                chosen |= parts[:-1] | parts[1:]
+            if grown is not None:
+                parts = _holds(grown, joined) & inside
+            places.setdefault(size, []).append(start + np.flatnonzero((chosen & inside)[:STRETCH_WORDS]))
+        for size, found in places.items():
+            phrases, n = sequence.count(np.concatenate(found), size)
+            named = pc.binary_join_element_wise(*[words.take(pa.array(x)) for x in phrases], " ")
+            yield pa.record_batch([pa.repeat(language, len(n)), named, pa.array(np.full(len(n), size, np.int32)),
+                                   pa.array(n)], names=["lang", "phrase", "size", "a"])
 
     found = blocks.select("lang", "spelled", "numbers", "hashes").mapInArrow(
-        run, "lang string, phrase string, size int, a bigint")
+        _block_by_block(phrases_of), "lang string, phrase string, size int, a bigint")
     return found.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 
@@ -295,7 +304,7 @@ def find_collocations(documents: DataFrame, text: str = "text", language: str =
     limit_batches(spark)
     texts = documents.where(F.col(text).isNotNull()).select(
         F.coalesce(language, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
-    blocks = write_and_read(texts.mapInArrow(_read_blocks, BLOCK_SCHEMA), "word_blocks")
+    blocks = write_and_read(texts.mapInArrow(_read_blocks, BLOCK_SCHEMA), "word_blocks", large_rows=True)
     totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
     words = write_and_read(_word_counts(blocks).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
                            .where(F.col("a") >= least), "frequent_words")

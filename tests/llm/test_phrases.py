@@ -3,8 +3,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 
 from sessionlens.llm import collocations
+from sessionlens.storage import write_and_read
 
 
 def brute_force(rows, least, most):
@@ -62,3 +66,13 @@ def test_a_long_text_is_read_whole(spark):
 def test_no_phrases(spark):
     assert check(spark, [], 30, 10) == []
     assert check(spark, [(None, None), ("one", "en")], 30, 10) == []
+
+
+def test_large_rows_are_stored_a_few_at_a_time(spark):
+    """A task that writes or reads such rows never holds all of them."""
+    digests = "array_join(transform(sequence(1, 60000), x -> sha2(concat(id, '-', x), 256)), '')"
+    stored = write_and_read(spark.range(0, 12, 1, 1).selectExpr(f"{digests} as block"), "large_rows", large_rows=True)
+    assert stored.where("length(block) = 64 * 60000").count() == 12
+    path, = stored.inputFiles()
+    parts = pq.ParquetFile(urlparse(path).path).metadata
+    assert max(parts.row_group(i).total_byte_size for i in range(parts.num_row_groups)) < 24_000_000
