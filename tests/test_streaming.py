@@ -112,6 +112,16 @@ def test_lines_that_arrive_days_out_of_order_are_kept_once(spark, tmp_path):
     assert [(r["source_file"], r["line_no"]) for r in out] == [("a.log", 5), ("b.log", 5)]
 
 
+def test_deduped_lines_of_a_source_file_are_written_together(spark, tmp_path):
+    """Made-up lines of three files: the number of written files does not grow with the number of tasks."""
+    spark.range(900).selectExpr("concat(id % 3, '.log') as source_file", "cast(id as int) as line_no").write.parquet(
+        f"{tmp_path}/in")
+    pl.dedupe_stream(spark, f"{tmp_path}/in", "source_file string, line_no int", f"{tmp_path}/out", f"{tmp_path}/state",
+                     partition_by_file=True)
+    out = spark.read.parquet(f"{tmp_path}/out")
+    assert out.count() == 900 and len(out.inputFiles()) == 3
+
+
 def test_a_late_request_joins_two_open_sessions(spark, tmp_path):
     """Made-up requests: the one that links two sessions arrives after both, and only then can they close."""
     store, source = str(tmp_path / "store"), str(tmp_path / "in")
