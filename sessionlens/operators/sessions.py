@@ -205,18 +205,21 @@ def count_session_pages(requests: DataFrame, sessions: DataFrame, gap: int = SES
 
     Any stretch of ``gap`` seconds holds requests of one session of a client at
     most, so stretches join requests to their session without a range join.
+    Sessions are merged with requests and pages, never broadcast: a micro-batch
+    can close millions of them, and Spark takes its size for that of a small one.
     """
-    def stretch(sec: str) -> Column:
-        return F.floor(F.col(sec) / gap)
+    def stretch(sec: Column) -> Column:
+        return F.floor(sec / gap)
 
     scope = [*FILE_CLIENT, "_stretch"]
-    spans = sessions.select(*FILE_CLIENT, "first_sec",
-                            F.explode(F.sequence(stretch("first_sec"), stretch("last_sec"))).alias("_stretch"))
-    valid = valid_requests(requests, ["cs_uri_stem"]).withColumn("_stretch", stretch("sec"))
-    pages = valid.join(spans, scope).groupBy(*FILE_CLIENT, "first_sec").agg(
+    first, last = stretch(F.col("first_sec")), stretch(F.col("last_sec"))
+    spans = sessions.select(*FILE_CLIENT, "first_sec", F.explode(F.sequence(first, last)).alias("_stretch"))
+    placed = requests.withColumn("_stretch", stretch(request_seconds(F.col("date"), F.col("time"))))
+    valid = valid_requests(placed, ["cs_uri_stem", "_stretch"], scope)
+    pages = valid.join(spans.hint("merge"), scope).groupBy(*FILE_CLIENT, "first_sec").agg(
         F.count_distinct("cs_uri_stem").alias("unique_pages"))
     length = F.col("last_sec") - F.col("first_sec")
-    return sessions.join(pages, [*FILE_CLIENT, "first_sec"]).select(
+    return sessions.hint("merge").join(pages, [*FILE_CLIENT, "first_sec"]).select(
         "source_file", F.col("c_ip").alias("user_ip"), "first_sec", "clicks",
         (F.col("total_time_taken") / F.col("clicks")).alias("avg_time_taken"), "total_time_taken", "unique_pages",
         (length / F.col("clicks")).alias("avg_time_per_page"), length.alias("session_time"))

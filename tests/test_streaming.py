@@ -140,6 +140,20 @@ def test_a_late_request_joins_two_open_sessions(spark, tmp_path):
     assert arrive(("b", 1, "y", next_week, "00:00:00", "/", 1)) == [("x", 1, 3, 2, 2400), ("x", 2, 1, 1, 0)]
 
 
+def test_closed_sessions_are_never_broadcast(spark):
+    """Made-up rows: sessions closed together may be millions, too many for the driver, though Spark expects few."""
+    requests = spark.createDataFrame(
+        [("a", n, "x", "2026-03-02", f"10:{n}:00", f"/{n % 2}", 5) for n in range(3)],
+        "source_file string, line_no int, c_ip string, date string, time string, cs_uri_stem string, time_taken long",
+    ).withColumn("date", F.to_date("date"))
+    first = 1772445600
+    sessions = spark.createDataFrame([("a", "x", 3, 15, first, first + 120)], "source_file string, c_ip string, "
+                                     "clicks long, total_time_taken long, first_sec long, last_sec long")
+    done = ss.count_session_pages(requests, sessions)
+    assert [(r["user_ip"], r["unique_pages"], r["session_time"]) for r in done.collect()] == [("x", 2, 120)]
+    assert "Broadcast" not in done._jdf.queryExecution().executedPlan().toString()
+
+
 def test_adding_log_files(spark, tmp_path):
     """Made-up lines: a first file with only directives, then one with requests, and the same again."""
     store = str(tmp_path / "store")
