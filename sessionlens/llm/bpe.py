@@ -49,13 +49,16 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def sizes_by_end(tokens: dict[bytes, int]) -> dict[bytes, list[int]]:
-    """Lengths of the tokens that end in two given bytes, longest first."""
-    sizes: dict[bytes, set[int]] = {}
+def sizes_by_end(tokens: dict[bytes, int]) -> dict[bytes, tuple[int, ...]]:
+    """Lengths of the tokens that a text may end in, longest first, by its last three bytes.
+
+    Without an entry for three bytes, that for the last two holds, then that for the last one.
+    """
+    longer: dict[bytes, set[int]] = {}
     for token in tokens:
-        if len(token) > 1:
-            sizes.setdefault(token[-2:], set()).add(len(token))
-    return {end: sorted(s, reverse=True) for end, s in sizes.items()}
+        longer.setdefault(token[-3:], set()).add(len(token))
+    return {end: tuple(sorted(sizes.union(*(longer.get(end[k:], ()) for k in range(1, len(end)))), reverse=True))
+            for end, sizes in longer.items()}
 
 
 def token_texts(definition: str) -> np.ndarray:
@@ -148,14 +151,17 @@ class Vocabulary:
     def _extend(self, vocabulary: dict[bytes, int], sizes: dict[bytes, list[int]], data: bytes, end: int,
                 tokens: list[int], starts: list[int]) -> None:
         """Append the last token of ``data[:end]``."""
-        for size in (*sizes.get(data[max(0, end - 2):end], ()), 1):
+        for size in (sizes.get(data[max(0, end - 3):end]) or sizes.get(data[max(0, end - 2):end])
+                     or sizes.get(data[end - 1:end], ())):
             start = end - size
             if start >= 0:
                 token = vocabulary.get(data[start:end])
-                if token is not None and (not start or self.stays_apart(tokens[start], token)):
-                    tokens.append(token)
-                    starts.append(start)
-                    return
+                if token is not None:
+                    apart = not start or self._apart.get((tokens[start], token))
+                    if apart or apart is None and self.stays_apart(tokens[start], token):
+                        tokens.append(token)
+                        starts.append(start)
+                        return
         raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
 
     def split(self, chunk: str) -> list[str]:

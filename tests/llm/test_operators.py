@@ -254,3 +254,9 @@ def test_counts_match_the_library(documents):
         assert r["n"] == len(library.encode(r["text"] or ""))
     text = " ".join([LONG] * 3)
     assert sum(len(library.encode(p)) for p in token_counts.safe_parts(text, 500)) == len(library.encode(text))
+
+
+def test_the_end_of_a_text_names_the_token_lengths_to_try():
+    """Only lengths of tokens with the same last bytes, each token's own end among them."""
+    tokens = dict.fromkeys([b"e", b"he", b"the", b"bathe", b"toe"], 0)
+    assert bpe.sizes_by_end(tokens) == {b"e": (1,), b"he": (2, 1), b"the": (5, 3, 2, 1), b"toe": (3, 1)}
