@@ -85,10 +85,13 @@ def prepare(df: DataFrame) -> DataFrame:
     rows, and the result is kept in memory for the solver's passes.
     """
     frozen = cut_lineage(df)
-    parts = max(1, math.ceil(frozen.count() / ROWS_PER_PARTITION))
-    if parts < frozen.rdd.getNumPartitions():
-        frozen = frozen.coalesce(parts)
-    return frozen.persist()
+    return merge_partitions(frozen, frozen.count()).persist()
+
+
+def merge_partitions(df: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` rows of a frame in no more partitions than ``ROWS_PER_PARTITION`` asks for, without a shuffle."""
+    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
 
 
 def check_non_negative(df: DataFrame, features: list[str] = FEATURES) -> None:

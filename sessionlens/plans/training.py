@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -365,22 +367,31 @@ FOLDS = 5
 
 
 def cross_validate_real_mix(spark: SparkSession, tables_dir: str, model: str = "svm", seed: int = 42) -> DataFrame:
-    """Quality on the real share of anomalies: each fold is scored whole by a model of the balanced other folds."""
+    """Quality on the real share of anomalies: each fold is scored whole by a model of the balanced other folds.
+
+    The folds are trained side by side, as each pass over their few balanced rows keeps only some of the cores busy.
+    """
     fold = F.floor(keyed_uniform(seed, "fold", *map(F.col, KEY)) * FOLDS).cast("int")
     balance = keyed_uniform(seed, BALANCE_SALT, *map(F.col, KEY))
     rows = md.prepare(md.assemble(training_rows(spark, tables_dir).select(
         *KEY, *FEATURES, "anomaly", fold.alias("fold"), balance.alias("u"))))
     classes = {r["fold"]: (r["normals"], r["anomalies"]) for r in rows.groupBy("fold").agg(
         F.count_if(F.col("label") == 0).alias("normals"), F.count_if(F.col("label") == 1).alias("anomalies")).collect()}
-    reports = []
-    for k in sorted(classes):
-        normals, anomalies = (sum(n[i] for f, n in classes.items() if f != k) for i in (0, 1))
+    others = {k: [sum(n[i] for f, n in classes.items() if f != k) for i in (0, 1)] for k in sorted(classes)}
+    for normals, anomalies in others.values():
         sp.require_both(normals, anomalies)
+
+    def validate(k: int) -> dict:
+        normals, anomalies = others[k]
         kept = (F.col("label") == 1) | (F.col("u") < min(1.0, anomalies / normals))
         train = rows.where((F.col("fold") != k) & kept)
-        fitted, _ = md.fit(train, model, seed)
+        n_train = train.count()
+        fitted, _ = md.fit(md.merge_partitions(train, n_train), model, seed)
         _, cm, _ = evaluate(fitted, rows.where(F.col("fold") == k), model)
-        reports.append({**cm, "fold": k, "n_train": train.count(), "n_test": sum(classes[k]), "anomalies": classes[k][1]})
+        return {**cm, "fold": k, "n_train": n_train, "n_test": sum(classes[k]), "anomalies": classes[k][1]}
+
+    with ThreadPoolExecutor(FOLDS) as pool:
+        reports = list(pool.map(inheritable_thread_target(validate), others))
     rows.unpersist()
     return _report_frame(spark, reports, [("fold", "int"), ("anomalies", "long")]).select(
         "fold", "n_train", "n_test", "anomalies", "tp", "fn", "fp", "tn", "accuracy", "precision", "recall", "f1_anomaly",

@@ -92,6 +92,14 @@ def test_every_session_is_tested_once(spark, sf0001):
         assert r["n_train"] == len(kept)
 
 
+def test_few_training_rows_share_a_partition(spark):
+    """Rows left of a large table after balancing: each pass of a solver runs no more tasks than they need."""
+    rows = spark.range(10, numPartitions=8)
+    merged = md.merge_partitions(rows, 10)
+    assert merged.rdd.getNumPartitions() == 1 and merged.count() == 10
+    assert md.merge_partitions(rows, 7 * md.ROWS_PER_PARTITION).rdd.getNumPartitions() == 7
+
+
 def test_cross_validation_needs_both_classes(spark, tmp_path):
     one_class = spark.range(50).select(F.col("id").alias("session_key"), *[F.lit(1.0).alias(f) for f in FEATURES],
                                        F.lit(0).alias("anomaly"))
