@@ -166,18 +166,39 @@ def sessionize_requests(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) ->
     )
 
 
+def _stretch(sec: Column, gap: int) -> Column:
+    """Number of the stretch of ``gap`` seconds that a second lies in.
+
+    A stretch holds requests of one session of a client at most, so stretches join requests to their session without a
+    range join.
+    """
+    return F.floor(sec / gap)
+
+
+def _stretches(sessions: DataFrame, gap: int) -> DataFrame:
+    """The sessions, each with a row for every stretch between its ``first_sec`` and ``last_sec``."""
+    first, last = _stretch(F.col("first_sec"), gap), _stretch(F.col("last_sec"), gap)
+    return sessions.withColumn("_stretch", F.explode(F.sequence(first, last)))
+
+
+# Stretches of sessions that are sent to every task at most.
+BROADCAST_STRETCHES = 100_000
+
+
 def requests_of_sessions(requests: DataFrame, sessions: DataFrame, columns: list[str],
                          gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Every request of the given sessions of these requests, with the sessions' other columns.
 
-    ``sessions`` has SESSION_KEYS. The seconds of those sessions are found
-    first, so that only their requests carry ``columns`` through a shuffle.
+    ``sessions`` has SESSION_KEYS and the bounds ``first_sec`` and ``last_sec``, so they need not be found again. The
+    stretches of a few sessions go to every task, and then only their requests are shuffled.
     """
-    wanted = session_seconds(requests, gap).select(*FILE_CLIENT, "sec", "session_seq").join(
-        sessions.withColumnRenamed("user_ip", "c_ip"), [*FILE_CLIENT, "session_seq"])
+    wanted = _stretches(sessions.withColumnRenamed("user_ip", "c_ip"), gap).drop("first_sec", "last_sec")
+    few = wanted.count() <= BROADCAST_STRETCHES
+    sec = request_seconds(F.col("date"), F.col("time"))
     rows = requests.where(is_valid_request()).select(
-        *LINE_KEY, "c_ip", request_seconds(F.col("date"), F.col("time")).alias("sec"), *columns)
-    return rows.join(wanted, [*FILE_CLIENT, "sec"]).distinct().withColumnRenamed("c_ip", "user_ip")
+        *LINE_KEY, "c_ip", sec.alias("sec"), *columns, _stretch(sec, gap).alias("_stretch"))
+    found = rows.join(wanted.hint("broadcast" if few else "merge"), [*FILE_CLIENT, "_stretch"])
+    return found.drop("_stretch").distinct().withColumnRenamed("c_ip", "user_ip")
 
 
 def _summarise(rows: DataFrame, scope: list[str], clicks: Column, latency: Column, *more: Column) -> DataFrame:
@@ -203,18 +224,12 @@ def _summarise_requests(valid: DataFrame, seconds: DataFrame, scope: list[str],
 def count_session_pages(requests: DataFrame, sessions: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Known sessions, with bounds, clicks and latency, completed from their requests to all six features.
 
-    Any stretch of ``gap`` seconds holds requests of one session of a client at
-    most, so stretches join requests to their session without a range join.
     Sessions are merged with requests and pages, never broadcast: a micro-batch
     can close millions of them, and Spark takes its size for that of a small one.
     """
-    def stretch(sec: Column) -> Column:
-        return F.floor(sec / gap)
-
     scope = [*FILE_CLIENT, "_stretch"]
-    first, last = stretch(F.col("first_sec")), stretch(F.col("last_sec"))
-    spans = sessions.select(*FILE_CLIENT, "first_sec", F.explode(F.sequence(first, last)).alias("_stretch"))
-    placed = requests.withColumn("_stretch", stretch(request_seconds(F.col("date"), F.col("time"))))
+    spans = _stretches(sessions.select(*FILE_CLIENT, "first_sec", "last_sec"), gap).drop("last_sec")
+    placed = requests.withColumn("_stretch", _stretch(request_seconds(F.col("date"), F.col("time")), gap))
     valid = valid_requests(placed, ["cs_uri_stem", "_stretch"], scope)
     pages = valid.join(spans.hint("merge"), scope).groupBy(*FILE_CLIENT, "first_sec").agg(
         F.count_distinct("cs_uri_stem").alias("unique_pages"))
@@ -231,16 +246,18 @@ def session_totals(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataF
     return totals.select(*SESSION_KEYS, "clicks", "avg_time_taken", "total_time_taken", "avg_time_per_page", "session_time")
 
 
-def session_features(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+def session_features(requests: DataFrame, gap: int = SESSION_GAP_SECONDS, bounds: bool = False) -> DataFrame:
     """One row per session of each (file, client) with its six features.
 
     Columns: source_file, user_ip, session_seq, clicks, avg_time_taken,
-    total_time_taken, unique_pages, avg_time_per_page, session_time.
+    total_time_taken, unique_pages, avg_time_per_page, session_time; with
+    ``bounds`` also first_sec and last_sec.
     """
     tasks = grouping_tasks(requests)
     valid = valid_requests(requests, ["cs_uri_stem"], [*FILE_CLIENT, "sec"], tasks)
     seconds = mark_sessions(per_second(valid, FILE_CLIENT).repartition(tasks, *FILE_CLIENT), FILE_CLIENT, gap)
-    return _summarise_requests(valid, seconds, FILE_CLIENT).select(*SESSION_KEYS, *FEATURES)
+    columns = [*SESSION_KEYS, *FEATURES, *(["first_sec", "last_sec"] if bounds else [])]
+    return _summarise_requests(valid, seconds, FILE_CLIENT).select(*columns)
 
 
 def client_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS,

@@ -250,9 +250,9 @@ REQUEST_DETAILS = ["cs_method", "cs_uri_stem", "cs_uri_query", "cs_username", "c
 def anomalous_session_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request of every unusual session, to see what these visitors did."""
     req = tables.requests(spark, tables_dir)
-    sessions = storage.write_and_read(ss.session_features(req), "sessions")
+    sessions = storage.write_and_read(ss.session_features(req, bounds=True), "sessions")
     labelled = ol.label_sessions(sessions, ol.fit_bounds(sessions))
-    unusual = labelled.where(F.col("anomaly") == 1).select(*SESSION_KEYS, "votes")
+    unusual = labelled.where(F.col("anomaly") == 1).select(*SESSION_KEYS, "votes", "first_sec", "last_sec")
     return ss.requests_of_sessions(req, unusual, REQUEST_DETAILS).select(
         "source_file", "line_no", "user_ip", "session_seq", "votes", "sec", *REQUEST_DETAILS)
 

@@ -195,3 +195,15 @@ def test_lines_are_compared_in_more_tasks_when_there_are_more(spark, monkeypatch
     unique = rq.dedupe_requests(_made_up_requests(spark))
     assert unique.count() == 400
     assert unique.rdd.getNumPartitions() == 40
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_requests_of_known_sessions_are_found_by_their_bounds(spark, monkeypatch, most):
+    """Made-up requests, few and many: sessions that were found once are not looked for again."""
+    monkeypatch.setattr(ss, "BROADCAST_STRETCHES", most, raising=False)
+    requests = _made_up_requests(spark)
+    sessions = spark.createDataFrame([("logs/a.log", "10.0.0.7", 1, 1772445600, 1772445659)],
+                                     "source_file string, user_ip string, session_seq long, first_sec long, last_sec long")
+    found = ss.requests_of_sessions(requests, sessions, ["time_taken"])
+    assert sorted(r["line_no"] for r in found.collect()) == list(range(7, 400, 50))
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
