@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -131,7 +132,8 @@ class Vocabulary:
         path = b""
         tokens: list[int] = [-1]  # the last token of each prefix of the path, and where that token starts
         starts: list[int] = [0]
-        for data, word in sorted((w.encode("utf-8", "surrogatepass"), w) for w in words):
+        for word in sorted(words):  # in the order of their bytes, too
+            data = word.encode("utf-8", "surrogatepass")
             shared, most = 0, min(len(path), len(data) - 1)
             while shared < most and path[shared] == data[shared]:
                 shared += 1
@@ -146,7 +148,7 @@ class Vocabulary:
                 end = starts[end]
             tokens.pop()
             starts.pop()
-            yield word, np.array(ids[::-1], np.int32).tobytes()
+            yield word, array("i", ids[::-1]).tobytes()
 
     def _extend(self, vocabulary: dict[bytes, int], sizes: dict[bytes, list[int]], data: bytes, end: int,
                 tokens: list[int], starts: list[int]) -> None:
