@@ -15,10 +15,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.operators.quantiles import approx_quantiles, exact_quantiles, long_values, value_counts
+from sessionlens.operators.quantiles import (
+    approx_quantiles,
+    bucket_steps,
+    exact_quantiles,
+    long_values,
+    running_ends,
+    running_quantiles,
+    value_counts,
+)
 from sessionlens.schemas import FEATURES, MIN_VOTES, VOTING_FEATURES, WHISKER_K
 
 
@@ -95,13 +103,18 @@ def fit_bounds(sessions: DataFrame, features: list[str] = VOTING_FEATURES, k: fl
     return bounds
 
 
-def fit_bounds_of_counts(counts: DataFrame, features: list[str] = VOTING_FEATURES, k: float = WHISKER_K) -> list[Bounds]:
-    """As ``fit_bounds``, from the sessions' ``value_counts``."""
-    counts = counts.persist()
-    found = {f: (n, q[0.25], q[0.75]) for f, (n, q) in exact_quantiles(counts, [0.25, 0.75]).items()}
-    bounds = _find_bounds({f: found.get(f, (0, None, None)) for f in features}, counts, features, k)
-    counts.unpersist()
-    return bounds
+def running_bounds(counts: DataFrame, k: float = WHISKER_K) -> DataFrame:
+    """The whiskers that ``fit_bounds`` finds over all sessions up to each step: (feature, step, lo_whisker, hi_whisker).
+
+    ``counts`` tells how often each step adds each value: (step, feature, value, cnt).
+    """
+    bucketed = bucket_steps(counts)
+    q1, q3 = (F.max(F.when(F.col("p") == p, F.col("value"))) for p in (0.25, 0.75))
+    iqr = F.col("q3") - F.col("q1")
+    fences = running_quantiles(bucketed, [0.25, 0.75]).groupBy("feature", "step").agg(q1.alias("q1"), q3.alias("q3")).select(
+        "*", (F.col("q1") - k * iqr).alias("lo_fence"), (F.col("q3") + k * iqr).alias("hi_fence"))
+    return running_ends(bucketed, fences).select(
+        "feature", "step", F.least("q1", "lo_in").alias("lo_whisker"), F.greatest("q3", "hi_in").alias("hi_whisker"))
 
 
 def _find_bounds(quart: dict, source: DataFrame, features: list[str], k: float) -> list[Bounds]:
@@ -147,6 +160,8 @@ def bounds_table(sessions: DataFrame, features: list[str] = VOTING_FEATURES, k:
 
 
 def _lit(x) -> Column:
+    if isinstance(x, Column):
+        return x
     return F.lit(None).cast("double") if x is None else F.lit(float(x))
 
 
@@ -182,6 +197,48 @@ def label_sessions(sessions: DataFrame, bounds: list[Bounds], min_votes: int = M
     )
 
 
+# Steps whose bounds are first looked at together: few values lie where these moved.
+STEPS_PER_STRETCH = 64
+
+
+def running_labels(sessions: DataFrame, bounds: DataFrame, first: int, min_votes: int = MIN_VOTES) -> DataFrame:
+    """Votes and label of each session after the step that added it, and again after each later step that changed its votes.
+
+    ``sessions`` has the ``step`` that added each; ``bounds`` comes from ``running_bounds``. Only steps from ``first`` on
+    count; ``since`` is the step from which a label holds. A session meets the bounds of single steps only in stretches of
+    steps in which a bound moved across one of its values, or that added it.
+    """
+    before = Window.partitionBy("feature").orderBy("step")
+    ends = {"lo": F.col("lo_whisker"), "hi": F.col("hi_whisker")}
+    ends |= {f"old_{name}": F.lag(end).over(before) for name, end in ends.items()}
+    stretch = F.floor(F.col("since") / STEPS_PER_STRETCH).alias("stretch")
+    moves = bounds.select("feature", F.col("step").alias("since"), *[end.alias(name) for name, end in ends.items()]).where(
+        F.col("since") >= first)
+
+    def side_by_side(*keys: str | Column, **values: Column) -> DataFrame:
+        return moves.groupBy(*keys).pivot("feature", VOTING_FEATURES).agg(*[v.alias(name) for name, v in values.items()])
+
+    steps = side_by_side(stretch, "since", **{name: F.first(name) for name in ends})
+    spans = side_by_side(stretch, **{
+        f"{name}_{end}": of(pick(name, f"old_{name}"))
+        for name in ("lo", "hi") for end, of, pick in (("min", F.min, F.least), ("max", F.max, F.greatest))})
+    crossed = F.lit(False)
+    for f in VOTING_FEATURES:
+        value = F.col(f).cast("double")
+        crossed |= (value >= F.col(f"{f}_lo_min")) & (value < F.col(f"{f}_lo_max"))
+        crossed |= (value > F.col(f"{f}_hi_min")) & (value <= F.col(f"{f}_hi_max"))
+    own = F.floor(F.col("step") / STEPS_PER_STRETCH)
+    near = sessions.join(F.broadcast(spans), (F.col("stretch") == own) | ((F.col("stretch") > own) & crossed)).select(
+        *sessions.columns, "stretch")
+    votes, old_votes = (
+        vote_count({f: outside(F.col(f), F.col(f"{f}_{old}lo"), F.col(f"{f}_{old}hi")) for f in VOTING_FEATURES})
+        for old in ("", "old_")
+    )
+    changed = (F.col("since") == F.col("step")) | ((F.col("since") > F.col("step")) & (votes != old_votes))
+    return near.join(F.broadcast(steps), "stretch").where(changed).select(
+        *sessions.columns, "since", votes.alias("votes"), (votes >= min_votes).cast("int").alias("anomaly"))
+
+
 def fence_labels(sessions: DataFrame, bounds: list[Bounds], min_votes: int = MIN_VOTES) -> DataFrame:
     """Votes and labels against both the whiskers and the fences."""
     return (

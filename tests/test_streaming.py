@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sessionlens.operators import outliers as ol
+from sessionlens.operators import quantiles
 from sessionlens.operators import sessions as ss
 from sessionlens.plans import files as fl
 from sessionlens.plans import preprocessing as pp
 from sessionlens.plans import reports as rp
 from sessionlens.schemas import FEATURES
+from sessionlens.sources import logs
 from sessionlens.sources.tables import with_file_id
 from sessionlens.streaming import incremental
 from sessionlens.streaming import jobs as sj
@@ -174,6 +177,48 @@ def test_adding_log_files(spark, tmp_path):
     assert incremental.read_labelled(spark, store).collect() == before
 
 
+def _made_up_lines(spark, files):
+    """Made-up log lines: each file has a few clients, whose visits get longer and slower from file to file."""
+    rows = []
+    for n in range(files):
+        times = [(c, 60 * c + (7 + n * c % 11) * i, (13 * n + c * c * i) % 97) for c in range(6) for i in range(1 + (n + c) % 5)]
+        rows += [(f"{n:02}.log", at, f"2026-03-02 10:{sec // 60:02}:{sec % 60:02} 10.0.0.1 GET /{sec % 4} - 443 - 10.1.1.{c} "
+                  f"agent - 200 0 0 {taken}") for at, (c, sec, taken) in enumerate(times, 1)]
+        rows.append((f"{n:02}.log", 99, "short"))
+    return spark.createDataFrame(rows, "source_file string, line_no int, line string")
+
+
+def test_files_added_together_are_labelled_after_each(spark, tmp_path, monkeypatch):
+    """The labelled table after each file is that of a batch over the files so far, also over two runs and many buckets."""
+    monkeypatch.setattr(quantiles, "BUCKET_VALUES", 20)
+    monkeypatch.setattr(quantiles.GrowingValues, "BLOCK", 2)
+    monkeypatch.setattr(ol, "STEPS_PER_STRETCH", 2)
+    store, lines = str(tmp_path / "store"), _made_up_lines(spark, 7).persist()
+    names = [f"{n:02}.log" for n in range(7)]
+    assert incremental.add_log_files(spark, lines, names[:3], store) == names[:3]
+    assert incremental.add_log_files(spark, lines, names, store) == names[3:]
+    assert spark.read.parquet(f"{store}/quarantine").count() == 7
+    sessions = ss.session_features(logs.split_parsed(logs.parse_log_lines(lines))[0]).persist()
+    votes = set()
+    for n in range(1, 8):
+        so_far = sessions.where(F.col("source_file") < f"{n:02}")
+        expected = sorted(map(tuple, ol.label_sessions(so_far, ol.fit_bounds(so_far)).collect()))
+        assert sorted(map(tuple, incremental.read_labelled(spark, store, n).collect())) == expected
+        votes.add(sum(row[-2] for row in expected if row[0] == "00.log"))
+    assert len(votes) > 1  # labels of earlier sessions do change
+
+
+def test_more_log_files_need_no_more_jobs(spark, tmp_path):
+    jobs = []
+    for files in (2, 8):
+        _made_up_lines(spark, files).write.parquet(str(tmp_path / f"{files}/log_lines.parquet"))
+        spark.sparkContext.setJobGroup(f"{files} files", "")
+        sj.append_log_files(spark, str(tmp_path / str(files)))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{files} files")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] < 1.5 * jobs[0]
+
+
 def test_no_requests_give_no_sessions(spark, tmp_path, sf0001):
     spark.read.parquet(os.path.join(sf0001, "requests.parquet")).where("false").write.parquet(
         str(tmp_path / "requests.parquet"))
